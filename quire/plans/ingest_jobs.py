@@ -10,7 +10,7 @@ from quire.operators import eda
 from quire.operators.ordering import row_number_within
 from quire.session import new_output_dir, write_and_read
 from quire.sinks.bulk import bulk_lines, null_report, write_bulk_file
-from quire.sources import feeds, news
+from quire.sources import feeds, files, news
 from quire.sources.tables import read_table
 
 # ---------------------------------------------------------------------------
@@ -128,3 +128,8 @@ def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.items_elements(read_table(spark, data_dir, "feed_items"))
+
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parquet files under the table folder with sizes and total GiB."""
+    return files.file_inventory(spark, data_dir, "parquet")

@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to
+test them; tables are views named as the Parquet tables."""
+
+ORACLE_SQL: dict[str, str] = {}
