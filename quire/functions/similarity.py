@@ -69,8 +69,9 @@ def text_profile(text) -> list[Column]:
 # ---------------------------------------------------------------------------
 
 
-def _sum_values(m: Column, f=lambda v: v, zero=F.lit(0)) -> Column:
-    return F.aggregate(F.map_values(m), zero, lambda acc, v: acc + f(v))
+def _sum_values(m: Column, f=lambda v: v, zero: Column | None = None) -> Column:
+    start = F.lit(0) if zero is None else zero
+    return F.aggregate(F.map_values(m), start, lambda acc, v: acc + f(v))
 
 
 def multiset_intersection(m1, m2) -> Column:
