@@ -122,10 +122,11 @@ def term_counts(docs: DataFrame, key: str, tokens: Column) -> DataFrame:
     )
 
 
-def smooth_idf_weights(tf: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Raw tf x smooth idf, idf = ln((1+N)/(1+df)) + 1.  Returns (weights
+def smooth_idf_weights(tf: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw tf x smooth idf, idf = ln((1+N)/(1+df)) + 1 with N the number of
+    rows of ``docs`` (texts without tokens count too).  Returns (weights
     (key, term, weight), idf (term, idf))."""
-    n = tf.select("key").distinct().agg(F.count("*").alias("n"))
+    n = docs.agg(F.count("*").alias("n"))
     idf = (
         tf.groupBy("term").agg(F.count("*").alias("df"))
         .crossJoin(F.broadcast(n))
@@ -226,8 +227,9 @@ def tfidf_fit_transform(corpus: DataFrame, corpus_key: str, corpus_text: str,
                         queries: DataFrame, query_key: str, query_text: str) -> DataFrame:
     """Fit smooth-idf TF-IDF on ``corpus`` (word tokens) and transform the
     query texts: (query key, term, weight), unit length, vocabulary only."""
-    ctf = term_counts(corpus.where(F.col(corpus_text).isNotNull()), corpus_key, tx.word_tokens(corpus_text))
-    _, idf = smooth_idf_weights(ctf)
+    present = corpus.where(F.col(corpus_text).isNotNull())
+    ctf = term_counts(present, corpus_key, tx.word_tokens(corpus_text))
+    _, idf = smooth_idf_weights(ctf, present)
     qtf = term_counts(queries, query_key, tx.word_tokens(query_text))
     w = qtf.join(idf, "term").select("key", "term", (F.col("tf") * F.col("idf")).alias("weight"))
     w = unit_normalise(w.where(F.col("weight") != 0), ["key"])
@@ -241,7 +243,7 @@ def tfidf_cosine_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     get 0.
     """
     tf = term_counts(texts, "id", tx.word_tokens("clean"))
-    w, _ = smooth_idf_weights(tf)
+    w, _ = smooth_idf_weights(tf, texts)
     unit = unit_normalise(w, ["key"])
     a = unit.select(F.col("key").alias("index1"), "term", F.col("weight").alias("w1"))
     b = unit.select(F.col("key").alias("index2"), "term", F.col("weight").alias("w2"))
@@ -263,7 +265,7 @@ def more_like_this(docs: DataFrame, key: str, text_col: str, n_terms: int = 25,
     """For each document the ``k`` most similar others by the weight of its
     top ``n_terms`` TF-IDF terms (smooth idf, raw tf)."""
     tf = term_counts(docs, key, tx.word_tokens(text_col))
-    w, _ = smooth_idf_weights(tf)
+    w, _ = smooth_idf_weights(tf, docs)
     seeds = top_k(w, ["key"], [F.col("weight").desc(), F.col("term")], n_terms, "_r").select(
         F.col("key").alias("seed"), "term", F.col("weight").alias("ws")
     )

@@ -45,3 +45,27 @@ def near_dup_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.8
         F.col("vertex").alias("snippet_id"), F.col("component").alias("cluster"), "size"
     )
     return write_and_read(out, new_output_dir(spark, "near_dup_clusters"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests
+# ---------------------------------------------------------------------------
+
+# Every vertex with the smallest vertex reachable from it (recursive closure).
+CONNECTED_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM graph_edges WHERE src <> dst),
+u AS (SELECT a AS x, b AS y FROM e UNION SELECT b, a FROM e),
+r(v, c) AS (SELECT x, x FROM u UNION SELECT u.y, r.c FROM r JOIN u ON r.v = u.x)
+SELECT v AS vertex, min(c) AS component FROM r GROUP BY v
+"""
+
+DEGREE_STATS_SQL = f"""
+WITH e AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM graph_edges WHERE src <> dst),
+cc AS ({CONNECTED_COMPONENTS_SQL}),
+deg AS (SELECT v, count(*) AS degree FROM (SELECT a AS v FROM e UNION ALL SELECT b FROM e) GROUP BY v),
+cv AS (SELECT component, count(*) AS comp_vertices FROM cc GROUP BY component),
+ce AS (SELECT cc.component, count(*) AS comp_edges FROM e JOIN cc ON e.a = cc.vertex GROUP BY cc.component)
+SELECT cc.vertex, deg.degree, cc.component, cv.comp_vertices, ce.comp_edges
+FROM cc JOIN deg ON deg.v = cc.vertex JOIN cv USING (component) JOIN ce USING (component)
+"""

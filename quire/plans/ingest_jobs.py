@@ -133,3 +133,56 @@ def html_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parquet files under the table folder with sizes and total GiB."""
     return files.file_inventory(spark, data_dir, "parquet")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests
+# ---------------------------------------------------------------------------
+
+COLUMN_MEANS_SQL = """
+SELECT 'prompt_tokens' AS "column", avg(prompt_tokens)::DOUBLE AS mean FROM llm_responses
+UNION ALL
+SELECT 'completion_tokens', avg(completion_tokens)::DOUBLE FROM llm_responses
+"""
+
+MEAN_IMPUTE_SQL = """
+SELECT response_id,
+       coalesce(prompt_tokens::DOUBLE, (SELECT avg(prompt_tokens) FROM llm_responses)) AS prompt_tokens,
+       coalesce(completion_tokens::DOUBLE, (SELECT avg(completion_tokens) FROM llm_responses)) AS completion_tokens
+FROM llm_responses
+"""
+
+_MODE_OF = """
+(SELECT '{c}' AS "column", {c} AS mode, count(*) AS count FROM articles WHERE {c} IS NOT NULL
+ GROUP BY {c} ORDER BY count(*) DESC, {c} ASC LIMIT 1)
+"""
+
+COLUMN_MODES_SQL = " UNION ALL ".join(_MODE_OF.format(c=c) for c in ["author", "site", "lang"])
+
+MODE_IMPUTE_SQL = (
+    "WITH m AS (" + COLUMN_MODES_SQL + ") SELECT a.article_uuid, "
+    + ", ".join(
+        f"coalesce(a.{c}, (SELECT mode FROM m WHERE \"column\" = '{c}')) AS {c}" for c in ["author", "site", "lang"]
+    )
+    + " FROM articles a"
+)
+
+DISTINCT_VALUES_SQL = "SELECT feed_url, count(*) AS n FROM feed_items GROUP BY feed_url"
+
+MISSING_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS nulls FROM feed_items"
+    for c in ["item_id", "feed_url", "guid", "title", "link", "content", "published_ts", "fetched_ts", "categories"]
+)
+
+GET_DOCUMENT_SQL = "SELECT * FROM articles WHERE article_uuid = (SELECT min(article_uuid) FROM articles)"
+
+FIRST_ROW_PER_KEY_SQL = """
+SELECT item_id, feed_url, guid, content, fetched_ts FROM feed_items WHERE content IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY content ORDER BY item_id) = 1
+"""
+
+FIXED_SIZE_BATCHES_SQL = """
+SELECT item_id, feed_url,
+       ((row_number() OVER (PARTITION BY feed_url ORDER BY fetched_ts, item_id) - 1) // 1000)::INTEGER AS batch
+FROM feed_items
+"""

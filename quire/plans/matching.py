@@ -88,3 +88,32 @@ def tfidf_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.rare_token_pairs(read_table(spark, data_dir, "snippets"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests
+# ---------------------------------------------------------------------------
+
+BLOCKED_CANDIDATE_PAIRS_SQL = """
+WITH t AS (
+  SELECT DISTINCT id, tok FROM (
+    SELECT snippet_id AS id, unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+')) AS tok
+    FROM snippets WHERE text IS NOT NULL)),
+rare AS (SELECT tok FROM t GROUP BY tok HAVING count(*) <= 50),
+r AS (SELECT t.* FROM t JOIN rare USING (tok))
+SELECT a.id AS index1, b.id AS index2, count(*) AS shared
+FROM r a JOIN r b ON a.tok = b.tok AND a.id < b.id GROUP BY 1, 2
+"""
+
+TFIDF_FIT_TRANSFORM_SQL = """
+WITH c AS (SELECT snippet_id, regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]{2,}') AS toks
+           FROM snippets WHERE text IS NOT NULL),
+n AS (SELECT count(*) AS n FROM c),
+df AS (SELECT tok, count(DISTINCT snippet_id) AS df FROM (SELECT snippet_id, unnest(toks) AS tok FROM c) GROUP BY tok),
+idf AS (SELECT tok, ln((1 + n.n) / (1 + df.df)) + 1 AS idf FROM df, n),
+q AS (SELECT query_id, unnest(regexp_extract_all(lower(query_text), '[\\p{L}\\p{N}_]{2,}')) AS tok
+      FROM search_queries),
+w AS (SELECT q.query_id, q.tok, count(*) * any_value(idf.idf) AS w FROM q JOIN idf USING (tok) GROUP BY 1, 2),
+nw AS (SELECT query_id, sqrt(sum(w * w)) AS norm FROM w GROUP BY 1)
+SELECT w.query_id, w.tok AS term, w.w / nw.norm AS weight FROM w JOIN nw USING (query_id) WHERE nw.norm > 0
+"""

@@ -72,3 +72,32 @@ def report_source_prep(spark: SparkSession, data_dir: str, n: int = 150000) -> D
     ).select(F.lit("feed_digest").alias("doc_id"), F.lit("feed").alias("source"), "text")
     out = a.unionByName(digest).withColumn("n_chars", F.length("text"))
     return write_and_read(out, new_output_dir(spark, "report_sources"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests
+# ---------------------------------------------------------------------------
+
+TEXT_BETWEEN_ANCHORS_SQL = """
+WITH r AS (
+  SELECT response_id, response,
+         CASE task WHEN 'risks' THEN 'risks' WHEN 'controls' THEN 'controls'
+                   WHEN 'test_procedures' THEN 'procedures' END AS tag
+  FROM llm_responses WHERE task <> 'summary'),
+p AS (SELECT *, strpos(response, '<' || tag || '>') AS s FROM r),
+e AS (SELECT *, CASE WHEN s > 0 THEN strpos(substring(response, s + 1), '</' || tag || '>') ELSE 0 END AS rel FROM p)
+SELECT response_id,
+       CASE WHEN response IS NULL OR s IS NULL OR s = 0 OR rel = 0 THEN NULL ELSE substring(response, s, rel) END
+       AS excerpt
+FROM e
+"""
+
+CHAT_HISTORY_BUILD_SQL = """
+WITH m AS (SELECT conv_id, turn, lower(role) AS role, text, sent_ts FROM chat_messages),
+k AS (SELECT * FROM m QUALIFY row_number() OVER (
+        PARTITION BY conv_id, turn ORDER BY sent_ts DESC, text ASC NULLS FIRST) = 1)
+SELECT conv_id, turn, role, text,
+       coalesce(list({'role': role, 'text': text}) OVER (
+         PARTITION BY conv_id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), []) AS history
+FROM k
+"""

@@ -73,3 +73,49 @@ def token_window_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separator-aware chunks of at most 512 characters, overlap 100."""
     return chunking.recursive_chunks(articles(spark, data_dir), "article_uuid", "text")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests
+# ---------------------------------------------------------------------------
+
+# One row per uuid: longest text, then smallest url (then the other columns).
+DISTINCT_ARTICLES_SQL = """
+SELECT * FROM articles
+QUALIFY row_number() OVER (
+  PARTITION BY article_uuid
+  ORDER BY length(text) DESC NULLS LAST, url NULLS FIRST, published NULLS FIRST, title NULLS FIRST,
+           author NULLS FIRST, site NULLS FIRST, lang NULLS FIRST, text NULLS FIRST) = 1
+"""
+
+WORD_TOKENS_SQL = f"""
+WITH a AS ({DISTINCT_ARTICLES_SQL}),
+t AS (SELECT article_uuid, regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}') AS toks FROM a)
+SELECT article_uuid, (generate_subscripts(toks, 1) - 1)::INTEGER AS pos, unnest(toks) AS token FROM t
+"""
+
+ANALYZER_TERMS_SQL = f"""
+WITH a AS (SELECT article_uuid, title FROM ({DISTINCT_ARTICLES_SQL}) WHERE title IS NOT NULL),
+x AS (
+  SELECT article_uuid, 'standard' AS analyzer,
+         list_filter(string_split_regex(lower(title), '[^\\p{{L}}\\p{{N}}]+'), lambda s: s <> '') AS terms FROM a
+  UNION ALL
+  SELECT article_uuid, 'simple', list_filter(string_split_regex(lower(title), '[^\\p{{L}}]+'), lambda s: s <> '')
+  FROM a
+  UNION ALL
+  SELECT article_uuid, 'keyword', list_filter([title], lambda s: s <> '') FROM a
+  UNION ALL
+  SELECT article_uuid, 'pattern', list_filter(string_split_regex(title, '\\W+'), lambda s: s <> '') FROM a
+)
+SELECT article_uuid, analyzer, (generate_subscripts(terms, 1) - 1)::INTEGER AS pos, unnest(terms) AS term FROM x
+"""
+
+CHAR_CHUNKS_SQL = f"""
+WITH a AS ({DISTINCT_ARTICLES_SQL}),
+c AS (
+  SELECT article_uuid, text, length(text) AS n,
+         CASE WHEN length(text) > 150000 THEN ceil(length(text) / 20000)::INTEGER ELSE 1 END AS k FROM a)
+SELECT article_uuid, i::INTEGER AS chunk,
+       CASE WHEN n > 150000 THEN substring(text, i * 20000 + 1, 20000) ELSE text END AS text
+FROM c, range(0, k) AS r(i)
+"""
