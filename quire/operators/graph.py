@@ -121,7 +121,8 @@ def _without(adj: dict[int, set[int]], cut: list[tuple[int, int]]) -> dict[int,
 
 
 def _min_cut_value(nodes: list[int], adj: dict[int, set[int]]) -> tuple[int, set[int]]:
-    """Stoer-Wagner global minimum cut: (value, one side)."""
+    """Stoer-Wagner global minimum cut: (value, one side).  Each phase is a
+    maximum-adjacency ordering kept in numpy arrays."""
     idx = {v: i for i, v in enumerate(nodes)}
     n = len(nodes)
     w = np.zeros((n, n))
@@ -129,26 +130,27 @@ def _min_cut_value(nodes: list[int], adj: dict[int, set[int]]) -> tuple[int, set
         for u in adj[v]:
             w[idx[v], idx[u]] = 1.0
     groups = [{v} for v in nodes]
-    active = list(range(n))
+    active = np.ones(n, dtype=bool)
     best, best_side = np.inf, set()
-    while len(active) > 1:
+    for size in range(n, 1, -1):
         weights = np.zeros(n)
-        used = np.zeros(n, dtype=bool)
-        prev = last = active[0]
-        for _ in range(len(active)):
-            cand = [i for i in active if not used[i]]
-            j = max(cand, key=lambda i: (weights[i], -i))
+        used = ~active
+        prev = last = -1
+        for _ in range(size):
+            j = int(np.argmax(np.where(used, -np.inf, weights)))
             used[j] = True
             prev, last = last, j
             weights += w[j]
-        cut = weights[last] - w[last, last]
+        cut = weights[last]
         if cut < best:
             best, best_side = cut, set(groups[last])
         groups[prev] |= groups[last]
         w[prev] += w[last]
         w[:, prev] += w[:, last]
         w[prev, prev] = 0
-        active.remove(last)
+        w[last, :] = 0
+        w[:, last] = 0
+        active[last] = False
     return int(best), best_side
 
 
@@ -183,23 +185,70 @@ def _bridges(nodes: list[int], adj: dict[int, set[int]]) -> list[tuple[int, int]
     return out
 
 
+def _bridge_sides(nodes: list[int], adj: dict[int, set[int]],
+                  skip: tuple[int, int]) -> list[tuple[tuple[int, int], int, int]]:
+    """Bridges of the connected graph ``adj`` without edge ``skip``, each as
+    (balance key, parent, child): one depth-first search from the smallest
+    vertex gives every bridge's far side as the child's subtree, with its
+    size and smallest vertex."""
+    root, n = nodes[0], len(nodes)
+    a, b = skip
+    disc, low, size, least = {root: 0}, {root: 0}, {root: 1}, {root: root}
+    timer, out = 1, []
+    stack = [(root, None, iter(adj[root]))]
+    while stack:
+        v, parent, it = stack[-1]
+        advanced = False
+        for u in it:
+            if u == parent or (v == a and u == b) or (v == b and u == a):
+                continue
+            if u in disc:
+                low[v] = min(low[v], disc[u])
+            else:
+                disc[u] = low[u] = timer
+                size[u], least[u] = 1, u
+                timer += 1
+                stack.append((u, v, iter(adj[u])))
+                advanced = True
+                break
+        if not advanced:
+            stack.pop()
+            if parent is not None:
+                low[parent] = min(low[parent], low[v])
+                size[parent] += size[v]
+                least[parent] = min(least[parent], least[v])
+                if low[v] > disc[parent]:
+                    s = size[v]
+                    key = (-s, least[v]) if s < n - s else (s - n, root)
+                    out.append((key, parent, v))
+    return out
+
+
 def _cut_key(nodes: list[int], side: set[int]) -> tuple[int, int]:
     other = [v for v in nodes if v not in side]
     small = min([sorted(side), sorted(other)], key=lambda s: (len(s), s[0]))
     return (-len(small), small[0])
 
 
+def _reach(start: int, adj: dict[int, set[int]], cut: set[tuple[int, int]]) -> set[int]:
+    seen, stack = {start}, [start]
+    while stack:
+        x = stack.pop()
+        for y in adj[x]:
+            if y not in seen and (min(x, y), max(x, y)) not in cut:
+                seen.add(y)
+                stack.append(y)
+    return seen
+
+
 def _best_min_cut(nodes: list[int], adj: dict[int, set[int]], lam: int, side0: set[int],
                   brute_limit: int = 16) -> set[int]:
     """Among minimum cuts the most balanced, then the one whose smaller side
-    holds the smallest vertex id.  Exhaustive for bridges (lam 1), small
-    graphs and cuts of up to two edges; otherwise Stoer-Wagner's cut."""
-    cands: list[set[int]] = []
-    if lam == 1:
-        for x, y in _bridges(nodes, adj):
-            comps = _components(nodes, _without(adj, [(x, y)]))
-            cands.append(set(comps[0]))
-    elif len(nodes) <= brute_limit:
+    holds the smallest vertex id.  Exhaustive for small graphs and for cuts
+    of two edges (every edge paired with the bridges left without it);
+    otherwise Stoer-Wagner's cut."""
+    if len(nodes) <= brute_limit:
+        cands: list[set[int]] = []
         first, rest = nodes[0], nodes[1:]
         for mask in range(0, 1 << len(rest)):
             side = {first} | {rest[i] for i in range(len(rest)) if mask >> i & 1}
@@ -207,21 +256,27 @@ def _best_min_cut(nodes: list[int], adj: dict[int, set[int]], lam: int, side0: s
                 continue
             if sum(1 for v in side for u in adj[v] if u not in side) == lam:
                 cands.append(side)
-    elif lam == 2:
-        edges = sorted({(min(a, b), max(a, b)) for a in nodes for b in adj[a]})
-        for e1 in edges:
-            a1 = _without(adj, [e1])
-            for x, y in _bridges(nodes, a1):
-                comps = _components(nodes, _without(a1, [(x, y)]))
-                if len(comps) == 2:
-                    cands.append(set(comps[0]))
-    if not cands:
-        return side0
-    return min(cands, key=lambda s: _cut_key(nodes, s))
+        return min(cands, key=lambda c: _cut_key(nodes, c)) if cands else side0
+    if lam == 2:
+        best = None
+        for e1 in sorted({(min(x, y), max(x, y)) for x in nodes for y in adj[x]}):
+            for key, p, c in _bridge_sides(nodes, adj, e1):
+                if best is None or key < best[0]:
+                    best = (key, e1, (min(p, c), max(p, c)), c)
+        if best is not None:
+            return _reach(best[3], adj, {best[1], best[2]})
+    return side0
 
 
 def hcs_labels(nodes: list[int], edges: list[tuple[int, int]]) -> dict[int, int]:
-    """Vertex -> cluster label (smallest vertex id of its cluster)."""
+    """Vertex -> cluster label (smallest vertex id of its cluster).
+
+    A part holding a bridge has minimum cut 1 and is split at a bridge; the
+    other bridges stay bridges in the pieces, so every bridge is removed
+    whichever is taken first.  The bridges of each part are therefore
+    removed all at once, and the minimum-cut search only runs on
+    bridgeless (2-edge-connected) parts.
+    """
     adj: dict[int, set[int]] = {v: set() for v in nodes}
     for a, b in edges:
         adj[a].add(b)
@@ -233,18 +288,24 @@ def hcs_labels(nodes: list[int], edges: list[tuple[int, int]]) -> dict[int, int]
         if len(part) == 1:
             labels[part[0]] = part[0]
             continue
-        sub = {v: adj[v] & set(part) for v in part}
-        lam = 1 if _bridges(part, sub) else None
-        if lam is None:
-            lam, side0 = _min_cut_value(part, sub)
+        members = set(part)
+        sub = {v: adj[v] & members for v in part}
+        bridges = _bridges(part, sub)
+        if bridges:
+            sub = _without(sub, bridges)
+            work.extend(sorted(c) for c in _components(part, sub))
+            continue
+        if min(len(sub[v]) for v in part) == 2:
+            # bridgeless with a vertex of degree 2: the minimum cut is 2
+            lam, side0 = 2, {min(part, key=lambda v: (len(sub[v]), v))}
         else:
-            side0 = set()
+            lam, side0 = _min_cut_value(part, sub)
         if lam > len(part) / 2:
             for v in part:
                 labels[v] = part[0]
             continue
-        side = _best_min_cut(part, sub, lam, side0 or set(part[:1]))
-        for p in (sorted(side), sorted(set(part) - side)):
+        side = _best_min_cut(part, sub, lam, side0)
+        for p in (sorted(side), sorted(members - side)):
             psub = {v: sub[v] & set(p) for v in p}
             work.extend(sorted(c) for c in _components(p, psub))
     return labels
