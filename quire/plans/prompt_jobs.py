@@ -74,6 +74,67 @@ def report_source_prep(spark: SparkSession, data_dir: str, n: int = 150000) -> D
     return write_and_read(out, new_output_dir(spark, "report_sources"))
 
 
+# Prompts of the three report stages; each answer is a tagged block of
+# "- a ::: b ::: c" lines.
+RISK_TEMPLATE = (
+    "List the risks the report below describes, inside <risks></risks>, one per line as "
+    "'- risk ::: description ::: severity'.\n\n{text}"
+)
+CONTROL_TEMPLATE = (
+    "For the risk below, list controls inside <controls></controls>, one per line as "
+    "'- control ::: risk ::: owner'.\n\n{text}"
+)
+PROCEDURE_TEMPLATE = (
+    "For the control below, list test procedures inside <procedures></procedures>, one per line as "
+    "'- procedure ::: control ::: evidence'.\n\n{text}"
+)
+
+
+def _stage_answers(requests: DataFrame, answers: DataFrame, task: str, stage: str) -> DataFrame:
+    """Parsed answer lines of one stage per article, with the number of
+    requests the stage sent for that article."""
+    n_req = requests.groupBy("article_uuid").agg(F.count("*").alias("n_requests"))
+    recs = pm.parse_records(pm.tag_excerpts(answers.where(F.col("task") == task)))
+    owned = answers.select("response_id", "article_uuid").join(recs, "response_id")
+    return n_req.join(owned, "article_uuid").select(
+        "article_uuid", F.lit(stage).alias("stage"), "n_requests", "response_id", "line_no", "ok",
+        "field_a", "field_b", "field_c",
+    )
+
+
+def risk_report_tables(sources: DataFrame, answers: DataFrame, out_dir: str) -> DataFrame:
+    """Three chained request/answer stages per article: risks from the
+    report text, controls per risk, test procedures per control.
+
+    ``sources``: (article_uuid, text). ``answers``: the model's answers
+    (response_id, article_uuid, task, response) with task risks, controls or
+    test_procedures.  Each stage's requests are rendered from the parsed
+    answers of the stage before; each stage's answer table is written under
+    ``out_dir`` and the union is returned read back.
+    """
+    risk_req = sources.select("article_uuid", pm.render_user_message(F.col("text"), RISK_TEMPLATE).alias("message"))
+    risks = write_and_read(_stage_answers(risk_req, answers, "risks", "risks"), f"{out_dir}/risks")
+    per_risk = risks.where("ok").select(
+        "article_uuid", F.concat_ws(" ::: ", "field_a", "field_b", "field_c").alias("text"))
+    control_req = per_risk.select("article_uuid", pm.render_user_message(F.col("text"), CONTROL_TEMPLATE).alias("message"))
+    controls = write_and_read(_stage_answers(control_req, answers, "controls", "controls"), f"{out_dir}/controls")
+    per_control = controls.where("ok").select(
+        "article_uuid", F.concat_ws(" ::: ", "field_a", "field_b", "field_c").alias("text"))
+    proc_req = per_control.select(
+        "article_uuid", pm.render_user_message(F.col("text"), PROCEDURE_TEMPLATE).alias("message"))
+    procedures = write_and_read(
+        _stage_answers(proc_req, answers, "test_procedures", "procedures"), f"{out_dir}/procedures")
+    return risks.unionByName(controls).unionByName(procedures)
+
+
+def risk_report_generation(spark: SparkSession, data_dir: str, n: int = 150000) -> DataFrame:
+    """Risk, control and procedure answer tables per article, from the
+    head-and-tail shortened article texts and the stored model answers."""
+    sources = articles(spark, data_dir).select("article_uuid", pm.head_tail(F.col("text"), n).alias("text"))
+    answers = read_table(spark, data_dir, "llm_responses").where(F.col("article_uuid").isNotNull())
+    return risk_report_tables(sources, answers, new_output_dir(spark, "risk_report"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above, used by the tests
 # ---------------------------------------------------------------------------

@@ -122,3 +122,24 @@ def test_parse_records_quarantines_malformed_lines(spark):
     assert [r["raw"] for r in by_id[1] if not r["ok"]] == ["- bad line : x"]
     assert len(by_id[2]) == 1 and by_id[2][0]["ok"] is False
     assert 3 not in by_id
+
+
+def test_risk_report_stages_chain(spark, tmp_path):
+    from quire.plans.prompt_jobs import risk_report_tables
+
+    sources = spark.createDataFrame([("a1", "report one"), ("a2", "report two")], "article_uuid string, text string")
+    # made-up model answers for the test
+    answers = spark.createDataFrame([
+        (1, "a1", "risks", "<risks>\n- fraud ::: card misuse ::: high\n- bad line\n</risks>"),
+        (2, "a1", "controls", "<controls>\n- review ::: fraud ::: ops\n</controls>"),
+        (3, "a1", "test_procedures", "<procedures>\n- sample 20 ::: review ::: logs\n</procedures>"),
+        (4, "a2", "controls", "<controls>\n- x ::: y ::: z\n</controls>"),
+    ], "response_id long, article_uuid string, task string, response string")
+    rows = risk_report_tables(sources, answers, str(tmp_path / "report")).collect()
+    got = sorted((r["article_uuid"], r["stage"], r["n_requests"], r["ok"], r["field_a"]) for r in rows)
+    assert got == [
+        ("a1", "controls", 1, True, "review"),
+        ("a1", "procedures", 1, True, "sample 20"),
+        ("a1", "risks", 1, False, None),
+        ("a1", "risks", 1, True, "fraud"),
+    ]
