@@ -4,6 +4,7 @@ Subgraphs clustering."""
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import numpy as np
@@ -241,6 +242,84 @@ def _reach(start: int, adj: dict[int, set[int]], cut: set[tuple[int, int]]) -> s
     return seen
 
 
+def _two_cut_side(nodes: list[int], adj: dict[int, set[int]], seed: int = 7) -> set[int] | None:
+    """Most balanced 2-edge cut of a bridgeless connected graph, as the
+    smaller side (ties: smallest vertex id, then the sorted side), or None.
+
+    Two edges form a cut exactly when every cycle through one passes through
+    the other, i.e. when they lie in the same fundamental cycles of a
+    depth-first tree.  Each non-tree edge gets a random 64-bit label and each
+    tree edge the XOR of the labels of the non-tree edges leaving its
+    subtree, so cut pairs are the pairs with equal labels, found in one pass
+    instead of one search per edge.  The chosen cut is checked by a search.
+    """
+    root, n = nodes[0], len(nodes)
+    parent: dict[int, int | None] = {root: None}
+    pre: dict[int, int] = {root: 0}
+    order = [root]
+    size: dict[int, int] = {}
+    stack = [(root, iter(sorted(adj[root])))]
+    while stack:
+        v, it = stack[-1]
+        for u in it:
+            if u not in pre:
+                parent[u] = v
+                pre[u] = len(order)
+                order.append(u)
+                stack.append((u, iter(sorted(adj[u]))))
+                break
+        else:
+            stack.pop()
+            size[v] = 1 + sum(size[u] for u in adj[v] if parent.get(u) == v)
+    rnd = random.Random(seed)
+    label = {v: 0 for v in nodes}
+    back: dict[int, tuple[int, int]] = {}
+    for v in nodes:
+        for u in adj[v]:
+            if v < u and parent.get(u) != v and parent.get(v) != u:
+                r = rnd.getrandbits(64)
+                back[r] = (v, u)
+                label[v] ^= r
+                label[u] ^= r
+    for v in reversed(order):
+        if parent[v] is not None:
+            label[parent[v]] ^= label[v]
+    groups: dict[int, list[int]] = {}
+    for v in order[1:]:
+        groups.setdefault(label[v], []).append(v)
+    # candidates: (smaller-side size, child c1, child c2 or -1 for the non-tree edge case)
+    cands: list[tuple[int, int, int]] = []
+    for lab, kids in groups.items():
+        if lab in back:
+            cands.extend((min(size[c], n - size[c]), c, -1) for c in kids)
+        kids.sort(key=lambda c: pre[c])
+        for i, c1 in enumerate(kids):
+            end1 = pre[c1] + size[c1]
+            for c2 in kids[i + 1:]:
+                if pre[c1] < pre[c2] < end1:
+                    s = size[c1] - size[c2]
+                    cands.append((min(s, n - s), c1, c2))
+    if not cands:
+        return None
+    best = max(c[0] for c in cands)
+
+    def side_of(c1: int, c2: int) -> set[int]:
+        sub = set(order[pre[c1]:pre[c1] + size[c1]])
+        return sub if c2 < 0 else sub - set(order[pre[c2]:pre[c2] + size[c2]])
+
+    def key(c1: int, c2: int) -> tuple:
+        side = side_of(c1, c2)
+        small = side if len(side) < n - len(side) else set(nodes) - side
+        return (min(small), sorted(small)), side
+
+    side = min((key(c1, c2) for s, c1, c2 in cands if s == best), key=lambda t: t[0])[1]
+    cut = {(min(a, b), max(a, b)) for a in side for b in adj[a] if b not in side}
+    start = next(iter(side))
+    if len(cut) != 2 or _reach(start, adj, cut) != side:
+        return None
+    return side
+
+
 def _best_min_cut(nodes: list[int], adj: dict[int, set[int]], lam: int, side0: set[int],
                   brute_limit: int = 16) -> set[int]:
     """Among minimum cuts the most balanced, then the one whose smaller side
@@ -258,6 +337,9 @@ def _best_min_cut(nodes: list[int], adj: dict[int, set[int]], lam: int, side0: s
                 cands.append(side)
         return min(cands, key=lambda c: _cut_key(nodes, c)) if cands else side0
     if lam == 2:
+        side = _two_cut_side(nodes, adj)
+        if side is not None:
+            return side
         best = None
         for e1 in sorted({(min(x, y), max(x, y)) for x in nodes for y in adj[x]}):
             for key, p, c in _bridge_sides(nodes, adj, e1):
