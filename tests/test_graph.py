@@ -91,3 +91,31 @@ def test_degree_stats_counts(spark):
     assert rows[2]["degree"] == 2 and rows[2]["comp_vertices"] == 3 and rows[2]["comp_edges"] == 2
     assert rows[5]["component"] == 5 and rows[6]["comp_edges"] == 1
     assert 4 not in rows
+
+
+def test_two_edge_cut_is_the_most_balanced():
+    for seed in range(60):
+        rnd = random.Random(seed)
+        n = rnd.randint(5, 18)
+        perm = list(range(n))
+        rnd.shuffle(perm)
+        edges = {(min(perm[i], perm[(i + 1) % n]), max(perm[i], perm[(i + 1) % n])) for i in range(n)}
+        for _ in range(rnd.randint(0, n // 2)):
+            a, b = rnd.sample(range(n), 2)
+            edges.add((min(a, b), max(a, b)))
+        nodes = list(range(n))
+        adj = {v: set() for v in nodes}
+        for a, b in edges:
+            adj[a].add(b)
+            adj[b].add(a)
+        cuts = []
+        for e1, e2 in itertools.combinations(sorted(edges), 2):
+            side = graph._reach(0, adj, {e1, e2})
+            if len(side) < n:
+                cuts.append(side)
+        side = graph._two_cut_side(nodes, adj)
+        if not cuts:
+            assert side is None
+            continue
+        assert side is not None
+        assert graph._cut_key(nodes, side) == min(graph._cut_key(nodes, c) for c in cuts)
