@@ -55,9 +55,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     vertices = e.select(F.col("src").alias("vertex")).unionByName(e.select(F.col("dst").alias("vertex"))).distinct()
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.join(e, ["src", "dst"], "left_anti").limit(1).count() + e.join(
-            nxt, ["src", "dst"], "left_anti"
-        ).limit(1).count()
+        changed = (
+            nxt.withColumn("_new", F.lit(True))
+            .join(e.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .limit(1)
+            .count()
+        )
         e = nxt
         if changed == 0:
             break
