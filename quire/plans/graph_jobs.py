@@ -13,15 +13,18 @@ from quire.sources.tables import read_table
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each vertex of the similarity graph with the smallest vertex id it can reach."""
     return graph.connected_components(read_table(spark, data_dir, "graph_edges"))
 
 
 def degree_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree of every vertex with the vertex and edge counts of its component."""
     e = read_table(spark, data_dir, "graph_edges")
     return graph.degree_stats(e, graph.connected_components(e))
 
 
 def hcs_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highly Connected Subgraphs clusters of the similarity graph, labelled by smallest member id."""
     e = read_table(spark, data_dir, "graph_edges")
     return graph.hcs_clusters(e, graph.connected_components(e))
 

@@ -22,38 +22,47 @@ ARTICLE_CATEGORICAL = ["author", "site", "lang"]
 
 
 def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every numeric column of the response table (one aggregate pass)."""
     return eda.column_means(read_table(spark, data_dir, "llm_responses"), RESPONSE_NUMERIC)
 
 
 def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response table with missing numeric values replaced by their column mean."""
     return eda.impute_mean(read_table(spark, data_dir, "llm_responses"), "response_id", RESPONSE_NUMERIC)
 
 
 def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent value of each string column of the articles, ties to the smallest value."""
     return eda.column_modes(read_table(spark, data_dir, "articles"), ARTICLE_CATEGORICAL)
 
 
 def mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles with missing author, site and lang filled with the column mode; no row dropped."""
     return eda.impute_mode(read_table(spark, data_dir, "articles"), ["article_uuid"], ARTICLE_CATEGORICAL)
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct feed URLs of the feed items, with how often each occurs."""
     return eda.value_counts(read_table(spark, data_dir, "feed_items"), "feed_url")
 
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count of every feed-item column, all columns in one pass."""
     return eda.null_counts(read_table(spark, data_dir, "feed_items"))
 
 
 def column_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide per text column of the series table whether it holds integers, decimals or text, and cast it."""
     return eda.infer_types(eda.as_strings(read_table(spark, data_dir, "series_obs")))
 
 
 def date_column_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the article string columns whose every non-null value parses as a date and convert them."""
     return eda.date_columns(read_table(spark, data_dir, "articles"), news.parse_published)
 
 
 def first_row_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article row with the smallest uuid as a single JSON object."""
     a = read_table(spark, data_dir, "articles")
     return eda.first_row_json(a, [F.col("article_uuid")] + [F.col(c) for c in a.columns[1:]])
 
@@ -103,11 +112,13 @@ def bulk_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rss_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest fetch of every feed item with repeated content removed, ready for report building."""
     items = feeds.ingest_items(read_table(spark, data_dir, "feed_items"))
     return write_and_read(items, new_output_dir(spark, "feed_items"))
 
 
 def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feed item per distinct content text: the one with the smallest item id."""
     f = read_table(spark, data_dir, "feed_items").select("item_id", "feed_url", "guid", "content", "fetched_ts")
     return feeds.first_per_content(f)
 
@@ -123,10 +134,12 @@ def fixed_size_batches(spark: SparkSession, data_dir: str, size: int = 1000) ->
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain text of each feed item's HTML content, for chunking and search."""
     return feeds.items_text(read_table(spark, data_dir, "feed_items"))
 
 
 def html_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of chosen elements of feed HTML as ordered rows per item."""
     return feeds.items_elements(read_table(spark, data_dir, "feed_items"))
 
 

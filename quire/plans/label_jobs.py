@@ -19,18 +19,22 @@ def labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minority_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled pairs balanced by drawing the rarer class with replacement up to the larger class."""
     return sampling.oversample_minority(labeled_rows(spark, data_dir), "target", seed=42)
 
 
 def majority_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled pairs balanced by keeping as many rows of each class as the rarer class has."""
     return sampling.undersample_majority(labeled_rows(spark, data_dir), "target", seed=42)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five seeded folds over the labeled pairs, balanced within each class."""
     return sampling.stratified_folds(labeled_rows(spark, data_dir), "target", k=5, seed=42)
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 train/test split of the labeled pairs, stratified on the label."""
     return sampling.stratified_split(labeled_rows(spark, data_dir), "target", 0.2, seed=42)
 
 

@@ -12,47 +12,58 @@ from quire.sources.tables import read_table
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judged snippet pairs with both cleaned text profiles attached."""
     profiles = pr.cleaned_profiles(read_table(spark, data_dir, "snippets"))
     return pr.labeled_pairs(read_table(spark, data_dir, "pair_labels"), profiles)
 
 
 def char_qgram_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character-multiset similarities (jaccard, sorensen, overlap, cosine, tanimoto, tversky, bag) per judged pair."""
     return pr.qgram_features(_pairs(spark, data_dir))
 
 
 def ncd_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compression-distance similarities with square-root and entropy sizes per judged pair."""
     return pr.ncd_features(_pairs(spark, data_dir))
 
 
 def edit_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix, suffix, length, Hamming and Levenshtein similarities per judged pair."""
     return pr.edit_features(_pairs(spark, data_dir))
 
 
 def jaro_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jaro and Jaro-Winkler similarities per judged pair."""
     return pr.jaro_features(_pairs(spark, data_dir))
 
 
 def lcs_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest common subsequence and substring similarities per judged pair."""
     return pr.lcs_features(_pairs(spark, data_dir))
 
 
 def ratcliff_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratcliff-Obershelp gestalt similarity per judged pair."""
     return pr.ratcliff_features(_pairs(spark, data_dir))
 
 
 def monge_elkan_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monge-Elkan word similarity (Levenshtein between words) per judged pair."""
     return pr.monge_elkan_features(_pairs(spark, data_dir))
 
 
 def rouge_n_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROUGE-1 to ROUGE-5 F1 of word n-gram sets per judged pair."""
     return pr.rouge_n_features(_pairs(spark, data_dir))
 
 
 def rouge_l_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROUGE-L F1 from the longest common word subsequence per judged pair."""
     return pr.rouge_l_features(_pairs(spark, data_dir))
 
 
 def sentiment_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difference of lexicon polarity between the two texts of each judged pair."""
     profiles = pr.cleaned_profiles(read_table(spark, data_dir, "snippets"))
     pairs = pr.labeled_pairs(read_table(spark, data_dir, "pair_labels"), profiles)
     polarity = pr.polarity_per_text(profiles, read_table(spark, data_dir, "polarity_lexicon"))
@@ -70,6 +81,7 @@ def pair_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF cosine of each judged pair, both texts weighted over one shared corpus."""
     feats = pair_features(spark, data_dir).select("index1", "index2", "clean1", "clean2")
     texts = (
         feats.select(F.col("index1").alias("id"), F.col("clean1").alias("clean"))
@@ -80,6 +92,7 @@ def tfidf_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF vocabulary fitted on snippet texts and applied to the search queries."""
     return sparse.tfidf_fit_transform(
         read_table(spark, data_dir, "snippets"), "snippet_id", "text",
         read_table(spark, data_dir, "search_queries"), "query_id", "query_text",
@@ -87,6 +100,7 @@ def tfidf_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snippet pairs sharing a rare word: the candidate set that replaces all pairs."""
     return pr.rare_token_pairs(read_table(spark, data_dir, "snippets"))
 
 

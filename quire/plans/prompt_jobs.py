@@ -16,14 +16,17 @@ from quire.sources.tables import read_table
 
 
 def chat_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation turn with the ordered list of all earlier messages."""
     return pm.chat_history(read_table(spark, data_dir, "chat_messages"))
 
 
 def chat_prompt_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user turn, the chat request of all earlier messages plus the new one."""
     return pm.chat_requests(chat_history_build(spark, data_dir))
 
 
 def prompt_render(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary request message per article chunk, ready to send to a model."""
     chunks = chunking.char_chunks(articles(spark, data_dir), "article_uuid", "text")
     msg = pm.render_user_message(F.col("text"))
     return chunks.select("article_uuid", "chunk", msg.alias("message")).withColumn(
@@ -32,6 +35,7 @@ def prompt_render(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_between_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tagged model response cut from its opening tag to the next closing tag."""
     return pm.tag_excerpts(read_table(spark, data_dir, "llm_responses")).select("response_id", "excerpt")
 
 
@@ -46,10 +50,12 @@ def llm_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON object embedded in each model response, parsed and flattened."""
     return pm.extract_json(read_table(spark, data_dir, "llm_responses"))
 
 
 def rouge_skip_bigram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROUGE-S and ROUGE-SU F1 between each summary response and its article."""
     r = read_table(spark, data_dir, "llm_responses").where(
         (F.col("task") == "summary") & F.col("response").isNotNull()
     )

@@ -16,10 +16,12 @@ from quire.sources.tables import read_table
 
 
 def passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token-window passages of the distinct articles."""
     return chunking.token_windows(articles(spark, data_dir), "article_uuid", "text")
 
 
 def _index(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Passage index tables (postings, lengths, document frequencies, corpus statistics)."""
     return sparse.passage_index(passages(spark, data_dir))
 
 
@@ -43,15 +45,18 @@ def passage_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bm25_passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best 15 passages per search query by BM25, the top 3 flagged."""
     return sparse.bm25_search(read_table(spark, data_dir, "search_queries"), _index(spark, data_dir), k=15)
 
 
 def two_stage_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The BM25 hits of each query re-ordered by ROUGE-1 F1 between query and passage."""
     hits = bm25_passage_search(spark, data_dir)
     return retrieval.rouge1_rerank(hits, read_table(spark, data_dir, "search_queries"), passages(spark, data_dir))
 
 
 def long_context_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each query's hits reordered so the best sit at both ends of the list."""
     hits = bm25_passage_search(spark, data_dir)
     return retrieval.long_context_positions(hits).select("query_id", "pos", "key", "rank")
 
@@ -67,6 +72,7 @@ def bm25_article_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrieval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1, AP, MRR and NDCG at 10 of the BM25 article ranking against judgements."""
     ranked = bm25_article_ranking(spark, data_dir)
     return retrieval.ranking_metrics(ranked, read_table(spark, data_dir, "relevance"))
 
@@ -141,6 +147,7 @@ def seeded_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed: int =
 
 
 def news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingested news article table."""
     return clean_articles(read_table(spark, data_dir, "articles"))
 
 
@@ -157,20 +164,24 @@ def sorted_page(spark: SparkSession, data_dir: str, offset: int = 20, size: int
 
 
 def match_sorted_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles sharing a term with each query, newest first, one page."""
     return sparse.match_sorted(news_articles(spark, data_dir), read_table(spark, data_dir, "search_queries"))
 
 
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each article, the 10 most similar others by the TF-IDF weight of its top terms."""
     return sparse.more_like_this(articles(spark, data_dir), "article_uuid", "text")
 
 
 def smart_tfidf_search(spark: SparkSession, data_dir: str, code: str = "Lpb") -> DataFrame:
+    """Top 10 articles per query by cosine of SMART Lpb TF-IDF vectors."""
     docs = articles(spark, data_dir).select(F.col("article_uuid").alias("key"), "text")
     res = sparse.smart_search(docs, read_table(spark, data_dir, "search_queries"), [code])
     return res.drop("param")
 
 
 def smart_tfidf_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SMART TF-IDF search for every weighting code of a grid, stacked with the code."""
     codes = [x + y + "c" for x in sparse.SMART_TF_CODES for y in sparse.SMART_DF_CODES]
     docs = articles(spark, data_dir).select(F.col("article_uuid").alias("key"), "text")
     return sparse.smart_search(docs, read_table(spark, data_dir, "search_queries"), codes)

@@ -23,10 +23,12 @@ def series_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly series adjusted by the ratio to a centred 12-month moving average."""
     return ts.seasonal_adjust(series_calendar(spark, data_dir))
 
 
 def month_index_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation periods as months since January 1970, and back."""
     periods = series_calendar(spark, data_dir).select("period").distinct()
     return periods.select("period", ts.month_index("period").alias("month_index")).withColumn(
         "back", ts.month_from_index("month_index")
