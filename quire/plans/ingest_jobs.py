@@ -78,7 +78,7 @@ def news_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = news.read_articles(spark, f"{data_dir.rstrip('/')}/articles.parquet")
     out = new_output_dir(spark, "articles")
     table = write_and_read(news.clean_articles(raw), f"{out}/articles")
-    news.bad_date_count(table).write.mode("overwrite").parquet(f"{out}/ingest_stats")
+    news.bad_date_count(table).write.mode("errorifexists").parquet(f"{out}/ingest_stats")
     return table
 
 

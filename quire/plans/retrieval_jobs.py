@@ -33,7 +33,7 @@ def write_index(index: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
     for name, df in index.items():
         target = f"{path}/{name}"
         w = df.sortWithinPartitions("term") if name in ("postings", "terms") else df
-        w.write.mode("overwrite").parquet(target)
+        w.write.mode("errorifexists").parquet(target)
         out[name] = spark.read.parquet(target)
     return out
 

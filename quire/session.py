@@ -52,8 +52,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    w = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at a new ``path`` and return the table read
+    back.  An existing path is an error: nothing already stored is replaced."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -38,7 +38,7 @@ def write_bulk_file(lines: DataFrame, path: str, id_col: str = "article_uuid", m
         lines.repartitionByRange(id_col)
         .sortWithinPartitions(id_col, "line_no")
         .select("line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records)
         .text(path)
     )
