@@ -19,6 +19,14 @@ BM25_B = 0.75
 BM25_NEG_IDF_FACTOR = 0.25
 
 
+def stable_sum(c: Column) -> Column:
+    """Sum that does not depend on the order rows reach the aggregate: the
+    terms are sorted before adding, so mathematically equal scores come out
+    bit-equal and the key tie-break decides.  For groups of bounded size
+    (the terms one query or one seed shares with a document)."""
+    return F.aggregate(F.array_sort(F.collect_list(c.cast("double"))), F.lit(0.0), lambda acc, x: acc + x)
+
+
 def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """Keep the best ``k`` rows per ``keys`` and number them 1..k.
 
@@ -101,7 +109,7 @@ def bm25_search(queries: DataFrame, index: dict[str, DataFrame], k: int = 15,
     contrib = qterms.join(docs, "term").select(
         "qid", "key", (F.col("qtf") * F.col("idf") * F.col("tf") * (k1 + 1) / denom).alias("s")
     )
-    scores = contrib.groupBy("qid", "key").agg(F.sum("s").alias("score"))
+    scores = contrib.groupBy("qid", "key").agg(stable_sum(F.col("s")).alias("score"))
     ranked = top_k(scores, ["qid"], [F.col("score").desc(), F.col("key")], k)
     return ranked.select(
         F.col("qid").alias(query_key), "rank", "key", "score", (F.col("rank") <= 3).alias("top")
@@ -216,7 +224,7 @@ def smart_search(docs: DataFrame, queries: DataFrame, codes: list[str], k: int =
     sims = (
         qw.join(dw, ["param", "term"])
         .groupBy("param", "qid", "key")
-        .agg(F.sum(F.col("qw") * F.col("weight")).alias("similarity"))
+        .agg(stable_sum(F.col("qw") * F.col("weight")).alias("similarity"))
         .where(F.col("similarity") > 0)
     )
     ranked = top_k(sims, ["param", "qid"], [F.col("similarity").desc(), F.col("key")], k)
@@ -273,7 +281,7 @@ def more_like_this(docs: DataFrame, key: str, text_col: str, n_terms: int = 25,
         seeds.join(w, "term")
         .where(F.col("key") != F.col("seed"))
         .groupBy("seed", "key")
-        .agg(F.sum(F.col("ws") * F.col("weight")).alias("score"))
+        .agg(stable_sum(F.col("ws") * F.col("weight")).alias("score"))
         .where(F.col("score") > 0)
     )
     ranked = top_k(scores, ["seed"], [F.col("score").desc(), F.col("key")], k)
