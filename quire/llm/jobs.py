@@ -3,10 +3,14 @@ production parameters, to a whole table and returns the full result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.llm.benchmark import copied_passages
 from quire.llm.lines import drop_repeated_lines
+from quire.llm.packing import pack, token_pieces
 from quire.sources.tables import read_table
 
 
@@ -19,3 +23,27 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     document's, and the SHA-256 of what is left."""
     kept = drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", _digest("text").alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those inside passages copied from benchmark
+    items, and the items concerned (their number and a digest of their ids)."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = copied_passages(docs, read_table(spark, data_dir, "benchmark"))
+    n_hit = F.size("copied.hit").cast("long")
+    return found.select(
+        "doc_id",
+        "copied.n_words",
+        n_hit.alias("n_hit"),
+        F.size("copied.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("copied.items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every tokenised document with its place in a training
+    sequence and a checksum of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    packed = pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
