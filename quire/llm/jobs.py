@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from quire.llm.benchmark import copied_passages
 from quire.llm.lines import drop_repeated_lines
+from quire.llm.near_duplicates import near_duplicate_components
 from quire.llm.packing import pack, token_pieces
+from quire.llm.passages import remove_repeated_passages
 from quire.sources.tables import read_table
 
 
@@ -47,3 +49,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     packed = pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: distinct shingles, and the smallest id of its group of near duplicates."""
+    found = near_duplicate_components(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those removed with passages of an earlier
+    document, and the SHA-256 of the words left, joined by single spaces."""
+    kept = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return kept.withColumn("words", words).select("doc_id", "n_words", "n_removed", _digest("words").alias("kept_sha256"))
