@@ -20,60 +20,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from quire.llm.tables import stored
-from quire.llm.words import text_slices
+from quire.llm.words import WHITE, span_hashes, split_words, text_slices
 
 SEQUENCE_TOKENS = 4096
 #: Words whose ids a Python process remembers.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 800_000
 
 
 class WordEncoder:
-    """Token ids of texts, as little-endian 32-bit bytes, for tokenizers that
-    drop white space: ids of a text are those of its words in a row, so each
-    distinct word is encoded once."""
+    """Token ids of texts, for tokenizers that drop white space and part
+    letters from punctuation: ids of a text are those of its words in a row,
+    so each distinct word is encoded once."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
         # A sign of its own between words shows where a word's ids end.
         self.mark, self.mark_id = next((c, i[0]) for c in "®™©•" if len(i := self._ids(c)) == 1)
-        if self._ids("a b") != self._ids("a") + self._ids("b"):
-            raise ValueError("the tokenizer keeps white space; its ids do not follow from single words")
+        if self._ids("ab \ncd.") != [*self._ids("ab"), *self._ids("cd"), *self._ids(".")]:
+            raise ValueError("the tokenizer's ids do not follow from single words")
+        self.lower = self._ids("AB") == self._ids("ab")
+        self._forget()
+
+    def _forget(self) -> None:
+        """Of the words known, by hash: number; by number: range of ids in the pool."""
+        self.known: dict[int, int] = {}
+        self.pool, self.start, self.size = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if self.mark not in w]
-        for i in range(0, len(plain), 1000):
-            part = plain[i : i + 1000]
-            ids = np.array(self._ids(f" {self.mark} ".join(part)), "<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
-            raw, at = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                self.known[word] = raw[4 * at : 4 * end]
-                at = end + 1
-        for word in words:
-            if self.mark in word:
-                self.known[word] = np.array(self._ids(word), "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        pool, sizes = [self.pool], [self.size]
+        for i in range(0, len(words), 1000):
+            part = words[i : i + 1000]
+            if self.mark in "".join(part):
+                each = [np.array(self._ids(w), "<u4") for w in part]
+                pool += each
+                sizes.append(np.array([len(x) for x in each]))
+            else:
+                ids = np.array(self._ids(f" {self.mark} ".join(part)), "<u4")
+                ends = np.flatnonzero(ids == self.mark_id)
+                pool.append(np.delete(ids, ends))
+                sizes.append(np.diff(np.concatenate([[-1], ends, [len(ids)]])) - 1)
+        self.known.update(zip(hashes, range(len(self.size), len(self.size) + len(words)), strict=True))
+        self.pool, self.size = np.concatenate(pool), np.concatenate(sizes)
+        self.start = np.cumsum(self.size) - self.size
+
+    def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all documents, number of ids of each) for text bytes and document offsets."""
         if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        # str.split() also parts at these controls, which are no white space to tokenizers.
-        odd = {i for i, t in enumerate(texts) if any(c in t for c in "\x1c\x1d\x1e\x1f")}
-        words = [t.split() if i not in odd else [] for i, t in enumerate(texts)]
-        known = self.known
-        new = {w for x in words for w in x if w not in known}
-        if new:
-            self._learn(list(new))
-        out = [b"".join(map(known.__getitem__, x)) for x in words]
-        for i in odd:
-            out[i] = np.array(self._ids(texts[i]), "<u4").tobytes()
-        return out
+            self._forget()
+        words = split_words(data, at, ~WHITE, lower=self.lower and b"<|" not in data.tobytes())
+        start, end, data = words.start, words.end, words.data
+        # "word." is "word" and "."; this leaves fewer distinct words.
+        last = np.flatnonzero((end - start > 1) & np.isin(data[end - 1], [0x2C, 0x2E]))
+        last = last[(data[end[last] - 2] >= 0x61) & (data[end[last] - 2] <= 0x7A)]
+        dots = end[last] - 1
+        end = end.copy()
+        end[last] = dots
+        start, end = np.insert(start, last + 1, dots), np.insert(end, last + 1, dots + 1)
+        h, one, each = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+        number = np.array([self.known.get(x, -1) for x in h.tolist()], np.int64)
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            raw, first = data.tobytes(), len(self.size)
+            self._learn(h[new].tolist(), [raw[a:b].decode() for a, b in zip(start[one[new]].tolist(), end[one[new]].tolist())])
+            number[new] = np.arange(first, first + len(new))
+        number = number[each]
+        size = self.size[number]
+        done = np.cumsum(size)
+        ids = self.pool[np.repeat(self.start[number] - done + size, size) + np.arange(done[-1] if len(done) else 0)]
+        return ids, np.diff(np.concatenate([[0], done])[np.searchsorted(start, at)])
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -95,11 +115,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int =
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
             for lo, hi, data, at in text_slices(batch.column(1)):
-                raw = data.tobytes()
-                texts = [raw[a:b].decode() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+                every, sizes = _encoders[key].encode(data, at)
+                every, ends = every.tobytes(), 4 * np.cumsum(sizes)
                 row, start, length, ids, total = [], [], [], [], []
-                for i, x in enumerate(_encoders[key].encode(texts), lo):
-                    x += end
+                for i, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist()), lo):
+                    x = every[a:b] + end
                     for s in range(0, len(x), 4 * size):
                         ids.append(x[s : s + 4 * size])
                         row.append(i)
