@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.benchmark import copied_passages
+from quire.llm.domain_score import fit_domain_model, score_domain
+from quire.llm.language import fit_language_model, identify_language
 from quire.llm.lines import drop_repeated_lines
+from quire.llm.linear import about
 from quire.llm.near_duplicates import near_duplicate_components
 from quire.llm.packing import pack, token_pieces
 from quire.llm.passages import remove_repeated_passages
+from quire.llm.quality import fit_quality, score_quality
+from quire.llm.toxicity import fit_severity, score_severity
+from quire.llm.vector_links import vector_links
 from quire.sources.tables import read_table
 
+#: Labelled documents of good quality that stand for the target domain, about.
+TARGET_DOCUMENTS = 50_000
+
 
 def _digest(text: str):
     return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
@@ -63,3 +72,45 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return kept.withColumn("words", words).select("doc_id", "n_words", "n_removed", _digest("words").alias("kept_sha256"))
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from two thirds of the labelled
+    ones; the others, marked ``held_out``, measure the accuracy."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_language_model(docs.where(~held_out))
+    found = identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_severity(docs.join(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id"))
+    found = score_severity(docs, model)
+    return found.select("doc_id", "toxicity.severity", "toxicity.grade", "toxicity.probability", (F.col("toxicity.probability") >= 0.3).alias("toxic"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, by both views and each alone."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    found = score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))
+    both = F.col("quality.both")
+    return found.select("doc_id", both.alias("quality"), F.col("quality.text").alias("text_score"), F.col("quality.page").alias("page_score"), (both >= 0.5).alias("keep"))
+
+
+def target_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better a language model of well-rated documents predicts each
+    document than one of all documents, in nats a word (low: well-rated)."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    good = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    target = about(good, TARGET_DOCUMENTS, F.col("doc_id")).withColumn("target", F.lit(True))
+    model = fit_domain_model(docs.join(F.broadcast(target), "doc_id", "left"), "target")
+    return score_domain(docs, model).select("doc_id", "domain.n_words", F.col("domain.difference").alias("loss_difference"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: others with a cosine of 0.9 or more, its group, and whether it stands for the group."""
+    found = vector_links(read_table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept"))
