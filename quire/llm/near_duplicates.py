@@ -28,7 +28,7 @@ MIN_PERCENT = 80
 #: shares four fifths on average, and fewer than SHARED of them once in 10^14 pairs.
 SIGNATURE, SHARED = 48, 14
 #: Shingles in one group of classes, on average at most.
-GROUP_TOKENS = 200_000
+GROUP_TOKENS = 50_000
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS):
@@ -80,16 +80,20 @@ class _Group:
         self.size = np.array([len(x) for x in sets])
         self.tokens = np.concatenate(sets)
         self.first = np.cumsum(self.size) - self.size
-        self.union = np.unique(self.tokens) if len(sets) > 1 else self.tokens
+        self.union, n = np.unique(self.tokens, return_counts=True)
+        self.repeated = self.union[n > 1]
 
-    def overlap_bound(self, other: _Group) -> np.ndarray:
-        """Members' shingles that the other group's union holds."""
-        return np.add.reduceat(np.isin(self.tokens, other.union).astype(np.int64), self.first)
+    def shared(self, other: _Group) -> np.ndarray:
+        """Shingles of the union that members of the other group hold, or other members of this one."""
+        return self.repeated if other is self else np.intersect1d(self.union, other.union, assume_unique=True)
 
+    def overlap_bound(self, shared: np.ndarray) -> np.ndarray:
+        """No member has more shingles in common with one of the other group."""
+        return np.add.reduceat(np.isin(self.tokens, shared).astype(np.int64), self.first)
 
-def _overlaps(a: _Group, b: _Group, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+
+def _overlaps(a: _Group, b: _Group, i: np.ndarray, j: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Common shingles of members i of a with members j of b."""
-    shared = np.intersect1d(a.union, b.union, assume_unique=True)
     out = np.zeros((len(i), len(j)), np.float32)
 
     def rows(g: _Group, members: np.ndarray, part: np.ndarray) -> np.ndarray:
@@ -112,12 +116,14 @@ def _links(percent: int):
     def run(a_keys: pa.Array, a_tokens: pa.Array, b_keys: pa.Array, b_tokens: pa.Array) -> pa.Array:
         out = []
         for row in zip(a_keys, a_tokens, b_keys, b_tokens):
-            a, b = _Group(*row[:2]), _Group(*row[2:])
-            i = np.flatnonzero(100 * a.overlap_bound(b) >= percent * a.size)
-            j = np.flatnonzero(100 * b.overlap_bound(a) >= percent * b.size) if len(i) else i
+            a = _Group(*row[:2])
+            b = a if row[0] == row[2] else _Group(*row[2:])
+            shared = a.shared(b)
+            i = np.flatnonzero(100 * a.overlap_bound(shared) >= percent * a.size)
+            j = np.flatnonzero(100 * b.overlap_bound(shared) >= percent * b.size) if len(i) else i
             found = []
             for part in np.array_split(i, len(i) // 512 + 1) if len(j) else ():
-                both = _overlaps(a, b, part, j)
+                both = _overlaps(a, b, part, j, shared)
                 x, y = np.nonzero(100 * both >= percent * (a.size[part][:, None] + b.size[j] - both))
                 x, y = a.keys[part[x]], b.keys[j[y]]
                 found += _forest(x[x != y], y[x != y])
@@ -164,9 +170,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         tokens.join(shared, "token").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("rare"))
         .join(classes.select("key", "doc", "n"), "key").where(F.size("rare") >= need)
         .select("key", "doc", "n", F.slice("rare.token", F.lit(1), F.size("rare") - need + 1).alias("tokens"))
-        .withColumn("near", F.array_min("tokens"))
+        .withColumn("near", F.element_at("tokens", -1))
     )
     rare = stored(rare, "shingle-candidates")
+    # Near copies mostly agree in the most frequent token left, which so gathers them in few groups.
     parts = rare.groupBy("near").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
     grouped = rare.join(parts, "near").withColumn("grp", F.xxhash64("near", F.pmod(F.xxhash64("key"), F.col("parts"))))
     grouped = stored(grouped.select("key", "doc", "grp", "tokens"), "shingle-groups")
