@@ -21,7 +21,7 @@ _LEFT = np.uint64(0x9E3779B97F4A7C15)
 _RIGHT = np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(33)
 #: Text bytes handled at once; only a longer single document exceeds it.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Bytes that part words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
