@@ -177,7 +177,8 @@ def copied_passages(
             n = np.concatenate(counts) if counts else np.zeros(0, np.int64)
             return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(names, pa.list_(pa.string()))], ["n_words", "hit", "items"])
 
-        found = arrow_udf(find, "struct<n_words:long,hit:array<int>,items:array<string>>")(F.col(text_col))
+        # Named nondeterministic, it runs once even if a later filter asks for its result.
+        found = arrow_udf(find, "struct<n_words:long,hit:array<int>,items:array<string>>").asNondeterministic()(F.col(text_col))
         if first_block:
             docs, first_block = docs.withColumn(out, found), False
             continue

@@ -20,6 +20,8 @@ BITS, LONGEST = 16, 3
 #: Labelled documents that the weights are fitted on, about; a fifth of them calibrates.
 FIT_DOCUMENTS = 5_000
 UNKNOWN = "und"
+#: Text bytes handled at once; each brings several n-grams with a row of weights.
+SLICE_BYTES = 1 << 18
 #: Mean term weights are small; this brings them to the learner's usual scale.
 SCALE = 20.0
 
@@ -38,7 +40,7 @@ def _letters() -> np.ndarray:
 def _grams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(row, row after, first n-gram of each document, hashed n-grams) by slices;
     an n-gram lies in one document and begins with a letter or the gap before a word."""
-    for lo, hi, data, at in text_slices(texts, 1 << 20):
+    for lo, hi, data, at in text_slices(texts, SLICE_BYTES):
         codes = _letters()[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")]
         first = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[at]
         doc = np.repeat(np.arange(hi - lo, dtype=np.int32), np.diff(first))
@@ -150,4 +152,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             scores += np.where(some, p.max(1), 0.0).tolist()
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return docs.withColumn(out, arrow_udf(predict, "struct<lang:string,score:double>")(F.col(text_col)))
+    # Named nondeterministic, it runs once even if a later filter asks for its result.
+    return docs.withColumn(out, arrow_udf(predict, "struct<lang:string,score:double>").asNondeterministic()(F.col(text_col)))

@@ -63,6 +63,8 @@ def word_features(texts: pa.Array, bits: int, symbols: bool = False, prefixes: t
 
 
 def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums over successive ranges, 0 for empty ones."""
-    total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, 0, dtype=np.float64)])
-    return total[first[1:]] - total[first[:-1]]
+    """Sums over the ranges that ``first`` cuts all values into, 0 for empty ones."""
+    out, some = np.zeros((len(first) - 1, *values.shape[1:])), first[1:] > first[:-1]
+    if some.any():
+        out[some] = np.add.reduceat(values, first[:-1][some], axis=0, dtype=np.float64)
+    return out

@@ -192,6 +192,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines, out, key = free_name(docs, "_lines"), free_name(docs, "_out"), free_name(docs, "_doc")
     gone = repeated_lines(docs, id_col, text_col, min_chars).groupBy(F.col("doc").alias(key)).agg(F.collect_set("line").alias(lines))
     joined = docs.join(gone, docs[id_col].cast("long") == gone[key], "left").drop(key)
-    without = arrow_udf(_without, "struct<text:string,n_lines:long,n_dropped:long>")
+    # Named nondeterministic, it runs once even if a later filter asks for its result.
+    without = arrow_udf(_without, "struct<text:string,n_lines:long,n_dropped:long>").asNondeterministic()
     cut = joined.withColumn(out, without(F.col(text_col), F.col(lines))).drop(lines)
     return with_fields(cut.withColumn(text_col, F.col(out)["text"]), out, {"n_lines": "n_lines", "n_dropped": "n_dropped"})

@@ -24,7 +24,7 @@ from quire.llm.words import WHITE, span_hashes, split_words, text_slices
 
 SEQUENCE_TOKENS = 4096
 #: Words whose ids a Python process remembers.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 250_000
 
 
 class WordEncoder:

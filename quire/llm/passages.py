@@ -164,5 +164,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     repeated = repeated_windows(texts, size).groupBy(F.col("doc").alias(key)).agg(F.collect_set("win").alias(gone))
     joined = docs.join(repeated, docs[id_col].cast("long") == repeated[key], "left").drop(key)
-    cut = joined.withColumn(out, arrow_udf(_cut(size), "struct<text:string,n_words:long,n_removed:long>")(F.col(text_col), F.col(gone))).drop(gone)
+    # Named nondeterministic, it runs once even if a later filter asks for its result.
+    cut = joined.withColumn(out, arrow_udf(_cut(size), "struct<text:string,n_words:long,n_removed:long>").asNondeterministic()(F.col(text_col), F.col(gone))).drop(gone)
     return with_fields(cut.withColumn(text_col, F.col(out)["text"]), out, {"n_words": "n_words", "n_removed": "n_removed"})
