@@ -276,12 +276,6 @@ def jaro_winkler(a: str, b: str, jaro_value: float) -> float:
     return jaro_value + 0.1 * prefix * (1 - jaro_value)
 
 
-def ratcliff(a: str, b: str) -> float:
-    if not a and not b:
-        return 1.0
-    return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
-
-
 def _both(s1: pd.Series, s2: pd.Series, fn) -> pd.Series:
     return pd.Series([None if x is None or y is None else fn(x, y) for x, y in zip(s1, s2)], dtype="object")
 
@@ -318,11 +312,6 @@ def lcs_udf(s1: pd.Series, s2: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"lcs_seq": pd.Series(seq, dtype="float64"), "lcs_str": pd.Series(sub, dtype="float64")})
 
 
-@F.pandas_udf(T.DoubleType())
-def ratcliff_udf(s1: pd.Series, s2: pd.Series) -> pd.Series:
-    return _both(s1, s2, ratcliff).astype("float64")
-
-
 def rouge_l_value(w1, w2) -> float:
     k1, k2 = len(w1), len(w2)
     if k1 == 0 or k2 == 0:
@@ -339,4 +328,3 @@ def rouge_l_udf(w1: pd.Series, w2: pd.Series) -> pd.Series:
     return pd.Series(
         [None if x is None or y is None else rouge_l_value(x, y) for x, y in zip(w1, w2)], dtype="float64"
     )
-

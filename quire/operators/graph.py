@@ -1,14 +1,8 @@
 """Graph jobs on similarity edges: canonical edges, connected components
-(alternating large-star / small-star rounds), degrees and Highly Connected
-Subgraphs clustering."""
+(alternating large-star / small-star rounds) and degrees."""
 
 from __future__ import annotations
 
-import random
-from itertools import combinations
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,17 +37,17 @@ def _small_star(e: DataFrame) -> DataFrame:
     return undirected_edges(out, "a", "b")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component = smallest vertex id reachable).
 
     Alternates large-star and small-star rounds until the edge set is a set
     of stars around each component's minimum (logarithmic number of rounds
-    in practice).  Each round is checkpointed to the session's checkpoint
+    in practice), however many rounds that takes.  Each round is checkpointed to the session's checkpoint
     folder, so the plan stays short and lost executors recompute one round.
     """
     e = cut_lineage(undirected_edges(edges))
     vertices = e.select(F.col("src").alias("vertex")).unionByName(e.select(F.col("dst").alias("vertex"))).distinct()
-    for _ in range(max_rounds):
+    while True:
         nxt = cut_lineage(_small_star(_large_star(e)))
         changed = (
             nxt.withColumn("_new", F.lit(True))
@@ -91,322 +85,3 @@ def degree_stats(edges: DataFrame, components: DataFrame) -> DataFrame:
         .select("vertex", "degree", "component", "comp_vertices",
                 F.coalesce("comp_edges", F.lit(0)).cast("long").alias("comp_edges"))
     )
-
-
-# ---------------------------------------------------------------------------
-# Highly Connected Subgraphs, one connected component at a time
-# ---------------------------------------------------------------------------
-
-
-def _components(nodes: list[int], adj: dict[int, set[int]]) -> list[list[int]]:
-    seen: set[int] = set()
-    out = []
-    for s in nodes:
-        if s in seen:
-            continue
-        stack, comp = [s], []
-        seen.add(s)
-        while stack:
-            x = stack.pop()
-            comp.append(x)
-            for y in adj[x]:
-                if y not in seen:
-                    seen.add(y)
-                    stack.append(y)
-        out.append(comp)
-    return out
-
-
-def _without(adj: dict[int, set[int]], cut: list[tuple[int, int]]) -> dict[int, set[int]]:
-    a = {k: set(v) for k, v in adj.items()}
-    for x, y in cut:
-        a[x].discard(y)
-        a[y].discard(x)
-    return a
-
-
-def _min_cut_value(nodes: list[int], adj: dict[int, set[int]]) -> tuple[int, set[int]]:
-    """Stoer-Wagner global minimum cut: (value, one side).  Each phase is a
-    maximum-adjacency ordering kept in numpy arrays."""
-    idx = {v: i for i, v in enumerate(nodes)}
-    n = len(nodes)
-    w = np.zeros((n, n))
-    for v in nodes:
-        for u in adj[v]:
-            w[idx[v], idx[u]] = 1.0
-    groups = [{v} for v in nodes]
-    active = np.ones(n, dtype=bool)
-    best, best_side = np.inf, set()
-    for size in range(n, 1, -1):
-        weights = np.zeros(n)
-        used = ~active
-        prev = last = -1
-        for _ in range(size):
-            j = int(np.argmax(np.where(used, -np.inf, weights)))
-            used[j] = True
-            prev, last = last, j
-            weights += w[j]
-        cut = weights[last]
-        if cut < best:
-            best, best_side = cut, set(groups[last])
-        groups[prev] |= groups[last]
-        w[prev] += w[last]
-        w[:, prev] += w[:, last]
-        w[prev, prev] = 0
-        w[last, :] = 0
-        w[:, last] = 0
-        active[last] = False
-    return int(best), best_side
-
-
-def _bridges(nodes: list[int], adj: dict[int, set[int]]) -> list[tuple[int, int]]:
-    disc, low, out, timer = {}, {}, [], 0
-    for root in nodes:
-        if root in disc:
-            continue
-        disc[root] = low[root] = timer
-        timer += 1
-        stack = [(root, None, iter(sorted(adj[root])))]
-        while stack:
-            v, parent, it = stack[-1]
-            advanced = False
-            for u in it:
-                if u == parent:
-                    continue
-                if u in disc:
-                    low[v] = min(low[v], disc[u])
-                else:
-                    disc[u] = low[u] = timer
-                    timer += 1
-                    stack.append((u, v, iter(sorted(adj[u]))))
-                    advanced = True
-                    break
-            if not advanced:
-                stack.pop()
-                if parent is not None:
-                    low[parent] = min(low[parent], low[v])
-                    if low[v] > disc[parent]:
-                        out.append((parent, v))
-    return out
-
-
-def _bridge_sides(nodes: list[int], adj: dict[int, set[int]],
-                  skip: tuple[int, int]) -> list[tuple[tuple[int, int], int, int]]:
-    """Bridges of the connected graph ``adj`` without edge ``skip``, each as
-    (balance key, parent, child): one depth-first search from the smallest
-    vertex gives every bridge's far side as the child's subtree, with its
-    size and smallest vertex."""
-    root, n = nodes[0], len(nodes)
-    a, b = skip
-    disc, low, size, least = {root: 0}, {root: 0}, {root: 1}, {root: root}
-    timer, out = 1, []
-    stack = [(root, None, iter(adj[root]))]
-    while stack:
-        v, parent, it = stack[-1]
-        advanced = False
-        for u in it:
-            if u == parent or (v == a and u == b) or (v == b and u == a):
-                continue
-            if u in disc:
-                low[v] = min(low[v], disc[u])
-            else:
-                disc[u] = low[u] = timer
-                size[u], least[u] = 1, u
-                timer += 1
-                stack.append((u, v, iter(adj[u])))
-                advanced = True
-                break
-        if not advanced:
-            stack.pop()
-            if parent is not None:
-                low[parent] = min(low[parent], low[v])
-                size[parent] += size[v]
-                least[parent] = min(least[parent], least[v])
-                if low[v] > disc[parent]:
-                    s = size[v]
-                    key = (-s, least[v]) if s < n - s else (s - n, root)
-                    out.append((key, parent, v))
-    return out
-
-
-def _cut_key(nodes: list[int], side: set[int]) -> tuple[int, int]:
-    other = [v for v in nodes if v not in side]
-    small = min([sorted(side), sorted(other)], key=lambda s: (len(s), s[0]))
-    return (-len(small), small[0])
-
-
-def _reach(start: int, adj: dict[int, set[int]], cut: set[tuple[int, int]]) -> set[int]:
-    seen, stack = {start}, [start]
-    while stack:
-        x = stack.pop()
-        for y in adj[x]:
-            if y not in seen and (min(x, y), max(x, y)) not in cut:
-                seen.add(y)
-                stack.append(y)
-    return seen
-
-
-def _two_cut_side(nodes: list[int], adj: dict[int, set[int]], seed: int = 7) -> set[int] | None:
-    """Most balanced 2-edge cut of a bridgeless connected graph, as the
-    smaller side (ties: smallest vertex id, then the sorted side), or None.
-
-    Two edges form a cut exactly when every cycle through one passes through
-    the other, i.e. when they lie in the same fundamental cycles of a
-    depth-first tree.  Each non-tree edge gets a random 64-bit label and each
-    tree edge the XOR of the labels of the non-tree edges leaving its
-    subtree, so cut pairs are the pairs with equal labels, found in one pass
-    instead of one search per edge.  The chosen cut is checked by a search.
-    """
-    root, n = nodes[0], len(nodes)
-    parent: dict[int, int | None] = {root: None}
-    pre: dict[int, int] = {root: 0}
-    order = [root]
-    size: dict[int, int] = {}
-    stack = [(root, iter(sorted(adj[root])))]
-    while stack:
-        v, it = stack[-1]
-        for u in it:
-            if u not in pre:
-                parent[u] = v
-                pre[u] = len(order)
-                order.append(u)
-                stack.append((u, iter(sorted(adj[u]))))
-                break
-        else:
-            stack.pop()
-            size[v] = 1 + sum(size[u] for u in adj[v] if parent.get(u) == v)
-    rnd = random.Random(seed)
-    label = {v: 0 for v in nodes}
-    back: dict[int, tuple[int, int]] = {}
-    for v in nodes:
-        for u in adj[v]:
-            if v < u and parent.get(u) != v and parent.get(v) != u:
-                r = rnd.getrandbits(64)
-                back[r] = (v, u)
-                label[v] ^= r
-                label[u] ^= r
-    for v in reversed(order):
-        if parent[v] is not None:
-            label[parent[v]] ^= label[v]
-    groups: dict[int, list[int]] = {}
-    for v in order[1:]:
-        groups.setdefault(label[v], []).append(v)
-    # candidates: (smaller-side size, child c1, child c2 or -1 for the non-tree edge case)
-    cands: list[tuple[int, int, int]] = []
-    for lab, kids in groups.items():
-        if lab in back:
-            cands.extend((min(size[c], n - size[c]), c, -1) for c in kids)
-        kids.sort(key=lambda c: pre[c])
-        for i, c1 in enumerate(kids):
-            end1 = pre[c1] + size[c1]
-            for c2 in kids[i + 1:]:
-                if pre[c1] < pre[c2] < end1:
-                    s = size[c1] - size[c2]
-                    cands.append((min(s, n - s), c1, c2))
-    if not cands:
-        return None
-    best = max(c[0] for c in cands)
-
-    def side_of(c1: int, c2: int) -> set[int]:
-        sub = set(order[pre[c1]:pre[c1] + size[c1]])
-        return sub if c2 < 0 else sub - set(order[pre[c2]:pre[c2] + size[c2]])
-
-    def key(c1: int, c2: int) -> tuple:
-        side = side_of(c1, c2)
-        small = side if len(side) < n - len(side) else set(nodes) - side
-        return (min(small), sorted(small)), side
-
-    side = min((key(c1, c2) for s, c1, c2 in cands if s == best), key=lambda t: t[0])[1]
-    cut = {(min(a, b), max(a, b)) for a in side for b in adj[a] if b not in side}
-    start = next(iter(side))
-    if len(cut) != 2 or _reach(start, adj, cut) != side:
-        return None
-    return side
-
-
-def _best_min_cut(nodes: list[int], adj: dict[int, set[int]], lam: int, side0: set[int],
-                  brute_limit: int = 16) -> set[int]:
-    """Among minimum cuts the most balanced, then the one whose smaller side
-    holds the smallest vertex id.  Exhaustive for small graphs and for cuts
-    of two edges (every edge paired with the bridges left without it);
-    otherwise Stoer-Wagner's cut."""
-    if len(nodes) <= brute_limit:
-        cands: list[set[int]] = []
-        first, rest = nodes[0], nodes[1:]
-        for mask in range(0, 1 << len(rest)):
-            side = {first} | {rest[i] for i in range(len(rest)) if mask >> i & 1}
-            if len(side) == len(nodes):
-                continue
-            if sum(1 for v in side for u in adj[v] if u not in side) == lam:
-                cands.append(side)
-        return min(cands, key=lambda c: _cut_key(nodes, c)) if cands else side0
-    if lam == 2:
-        side = _two_cut_side(nodes, adj)
-        if side is not None:
-            return side
-        best = None
-        for e1 in sorted({(min(x, y), max(x, y)) for x in nodes for y in adj[x]}):
-            for key, p, c in _bridge_sides(nodes, adj, e1):
-                if best is None or key < best[0]:
-                    best = (key, e1, (min(p, c), max(p, c)), c)
-        if best is not None:
-            return _reach(best[3], adj, {best[1], best[2]})
-    return side0
-
-
-def hcs_labels(nodes: list[int], edges: list[tuple[int, int]]) -> dict[int, int]:
-    """Vertex -> cluster label (smallest vertex id of its cluster).
-
-    A part holding a bridge has minimum cut 1 and is split at a bridge; the
-    other bridges stay bridges in the pieces, so every bridge is removed
-    whichever is taken first.  The bridges of each part are therefore
-    removed all at once, and the minimum-cut search only runs on
-    bridgeless (2-edge-connected) parts.
-    """
-    adj: dict[int, set[int]] = {v: set() for v in nodes}
-    for a, b in edges:
-        adj[a].add(b)
-        adj[b].add(a)
-    labels: dict[int, int] = {}
-    work = [sorted(c) for c in _components(sorted(nodes), adj)]
-    while work:
-        part = work.pop()
-        if len(part) == 1:
-            labels[part[0]] = part[0]
-            continue
-        members = set(part)
-        sub = {v: adj[v] & members for v in part}
-        bridges = _bridges(part, sub)
-        if bridges:
-            sub = _without(sub, bridges)
-            work.extend(sorted(c) for c in _components(part, sub))
-            continue
-        if min(len(sub[v]) for v in part) == 2:
-            # bridgeless with a vertex of degree 2: the minimum cut is 2
-            lam, side0 = 2, {min(part, key=lambda v: (len(sub[v]), v))}
-        else:
-            lam, side0 = _min_cut_value(part, sub)
-        if lam > len(part) / 2:
-            for v in part:
-                labels[v] = part[0]
-            continue
-        side = _best_min_cut(part, sub, lam, side0)
-        for p in (sorted(side), sorted(members - side)):
-            psub = {v: sub[v] & set(p) for v in p}
-            work.extend(sorted(c) for c in _components(p, psub))
-    return labels
-
-
-def hcs_clusters(edges: DataFrame, components: DataFrame) -> DataFrame:
-    """(vertex, cluster) by Highly Connected Subgraphs within each connected
-    component.  A component is clustered in one task (the algorithm needs
-    the whole component); components are independent and run in parallel."""
-    e = undirected_edges(edges).join(components.withColumnRenamed("vertex", "src"), "src")
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ed = list(zip(pdf["src"].tolist(), pdf["dst"].tolist()))
-        nodes = sorted({v for p in ed for v in p})
-        lab = hcs_labels(nodes, ed)
-        return pd.DataFrame({"vertex": list(lab.keys()), "cluster": list(lab.values())})
-
-    return e.groupBy("component").applyInPandas(run, "vertex long, cluster long")

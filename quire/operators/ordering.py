@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.session import cut_lineage
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rn") -> DataFrame:
     """Add ``name`` = 1-based position of each row in the total ``order``.
@@ -20,10 +22,10 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rn") -> D
     ``order`` must be a total order (end in a unique key) so the numbering is
     reproducible when a partition is recomputed.
     """
-    sorted_df = df.orderBy(*order)
-    with_pos = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
+    # Counts and rows must see the same partitions, so the sorted rows are computed once and kept.
+    with_pos = cut_lineage(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
+    ))
     counts = with_pos.groupBy("_pid").agg(F.count("*").alias("_cnt"))
     offsets = counts.select(
         "_pid",

@@ -78,10 +78,6 @@ def lcs_features(pairs: DataFrame) -> DataFrame:
     )
 
 
-def ratcliff_features(pairs: DataFrame) -> DataFrame:
-    return pairs.select("index1", "index2", sim.ratcliff_udf("a.clean", "b.clean").alias("ratcliff"))
-
-
 def monge_elkan_features(pairs: DataFrame) -> DataFrame:
     return pairs.select("index1", "index2", sim.monge_elkan("a.words", "b.words").alias("monge_elkan"))
 

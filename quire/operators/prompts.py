@@ -109,7 +109,6 @@ RESPONSE_JSON_SCHEMA = T.StructType([
         T.StructField("lang", T.StringType()),
         T.StructField("score", T.DoubleType()),
     ])),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 
@@ -134,11 +133,14 @@ def flatten_struct(col: str, schema: T.StructType, sep: str = "_") -> list[Colum
 
 def extract_json(responses: DataFrame) -> DataFrame:
     """The JSON object between the first '{' and the last '}' of each
-    response, parsed and flattened; invalid objects give valid false."""
+    response, parsed and flattened; anything but one valid object gives valid
+    false.  A field of another type than expected is null."""
     cand = F.regexp_extract(F.coalesce("response", F.lit("")), "(?s)\\{.*\\}", 0)
-    parsed = F.from_json(cand, RESPONSE_JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    parsed = F.from_json(cand, RESPONSE_JSON_SCHEMA)
+    # The parser stops after a first object; in brackets, whatever follows it counts too.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("_c"), F.lit("]")))
     r = responses.select("response_id", cand.alias("_c"), parsed.alias("j"))
-    valid = (F.col("_c") != "") & F.col("j").isNotNull() & F.col("j._corrupt").isNull()
+    valid = (F.col("_c") != "") & whole.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
     r = r.withColumn("valid", valid).withColumn("j", F.when(F.col("valid"), F.col("j")))
     return r.select("response_id", "valid", *flatten_struct("j", RESPONSE_JSON_SCHEMA))
 

@@ -23,12 +23,6 @@ def degree_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.degree_stats(e, graph.connected_components(e))
 
 
-def hcs_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highly Connected Subgraphs clusters of the similarity graph, labelled by smallest member id."""
-    e = read_table(spark, data_dir, "graph_edges")
-    return graph.hcs_clusters(e, graph.connected_components(e))
-
-
 def near_dup_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Near-duplicate snippet clusters: rare-token candidate pairs whose
     cleaned character jaccard reaches ``threshold``, joined transitively.

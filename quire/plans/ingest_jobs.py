@@ -143,11 +143,6 @@ def html_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.items_elements(read_table(spark, data_dir, "feed_items"))
 
 
-def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parquet files under the table folder with sizes and total GiB."""
-    return files.file_inventory(spark, data_dir, "parquet")
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above, used by the tests
 # ---------------------------------------------------------------------------

@@ -42,11 +42,6 @@ def lcs_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.lcs_features(_pairs(spark, data_dir))
 
 
-def ratcliff_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratcliff-Obershelp gestalt similarity per judged pair."""
-    return pr.ratcliff_features(_pairs(spark, data_dir))
-
-
 def monge_elkan_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monge-Elkan word similarity (Levenshtein between words) per judged pair."""
     return pr.monge_elkan_features(_pairs(spark, data_dir))

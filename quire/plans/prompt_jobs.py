@@ -64,22 +64,6 @@ def rouge_skip_bigram(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("response_id", "rouge_s", "rouge_su")
 
 
-def report_source_prep(spark: SparkSession, data_dir: str, n: int = 150000) -> DataFrame:
-    """Article texts shortened to head and tail, plus one digest row holding
-    every ingested feed item's text in item order; written and read back."""
-    a = articles(spark, data_dir).select(
-        F.col("article_uuid").alias("doc_id"), F.lit("article").alias("source"),
-        pm.head_tail(F.col("text"), n).alias("text"),
-    )
-    items = ingest_items(read_table(spark, data_dir, "feed_items")).select("item_id", html_to_text("content").alias("t"))
-    digest = items.agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("item_id", "t"))), lambda s: s["t"]), "\n\n")
-        .alias("text")
-    ).select(F.lit("feed_digest").alias("doc_id"), F.lit("feed").alias("source"), "text")
-    out = a.unionByName(digest).withColumn("n_chars", F.length("text"))
-    return write_and_read(out, new_output_dir(spark, "report_sources"))
-
-
 # Prompts of the three report stages; each answer is a tagged block of
 # "- a ::: b ::: c" lines.
 RISK_TEMPLATE = (
@@ -133,10 +117,10 @@ def risk_report_tables(sources: DataFrame, answers: DataFrame, out_dir: str) ->
     return risks.unionByName(controls).unionByName(procedures)
 
 
-def risk_report_generation(spark: SparkSession, data_dir: str, n: int = 150000) -> DataFrame:
+def risk_report_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk, control and procedure answer tables per article, from the
-    head-and-tail shortened article texts and the stored model answers."""
-    sources = articles(spark, data_dir).select("article_uuid", pm.head_tail(F.col("text"), n).alias("text"))
+    whole article texts and the stored model answers."""
+    sources = articles(spark, data_dir).select("article_uuid", "text")
     answers = read_table(spark, data_dir, "llm_responses").where(F.col("article_uuid").isNotNull())
     return risk_report_tables(sources, answers, new_output_dir(spark, "risk_report"))
 

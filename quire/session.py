@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or one
-    already set on the context).  Only when neither is set does it fall back
-    to a folder under the SQL warehouse, which is shared storage on a
-    cluster.
+    already set on the context).  Only a session on one machine may leave it
+    unset; its checkpoints then go to a folder under the SQL warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,6 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = output_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -18,8 +18,8 @@ def null_report(df: DataFrame, fields: list[str]) -> DataFrame:
 def bulk_lines(df: DataFrame, id_col: str, index: str, fields: list[str]) -> DataFrame:
     """Two lines per distinct id: line 0 the index action, line 1 the JSON of
     the chosen fields (in the given order, nulls as null).  Differing rows of
-    one id keep the smallest url-ordered row."""
-    one = first_by(df.select(id_col, *fields), [id_col], [F.col(c) for c in fields])
+    one id keep the row with the smallest url, then the smallest other fields."""
+    one = first_by(df.select(id_col, *fields), [id_col], [F.col(c) for c in sorted(fields, key=lambda c: c != "url")])
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col(id_col).alias("_id")).alias("index")))
     source = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
     lines = F.array(

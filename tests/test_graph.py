@@ -1,7 +1,5 @@
-"""Connected components against union-find, and HCS clustering on a
-known graph plus the highly-connected law on a random one."""
+"""Connected components against union-find, and degrees."""
 
-import itertools
 import random
 
 import pytest
@@ -42,49 +40,6 @@ def test_connected_components_match_union_find(spark, seed):
     assert got == expected
 
 
-# The clustering example of the HCS paper: three dense groups joined by a
-# few edges; A..I, X, Y, Z numbered 0..11.
-EXAMPLE = {
-    0: [1, 2, 3], 1: [0, 3, 4, 10], 2: [0, 3, 4], 3: [0, 1, 2, 4], 4: [1, 2, 3, 5],
-    5: [4, 10, 6, 8, 7], 6: [11, 5, 8, 7], 7: [5, 6, 8], 8: [7, 5, 6], 9: [10, 11],
-    10: [1, 9, 11, 5], 11: [9, 10, 6],
-}
-
-
-def test_hcs_example_clusters(spark):
-    edges = sorted({(min(a, b), max(a, b)) for a in EXAMPLE for b in EXAMPLE[a]})
-    df = spark.createDataFrame(edges, "src long, dst long")
-    got = {r["vertex"]: r["cluster"] for r in graph.hcs_clusters(df, graph.connected_components(df)).collect()}
-    assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5, 6: 5, 7: 5, 8: 5, 9: 9, 10: 9, 11: 9}
-
-
-def _min_cut_brute(nodes, edges):
-    nodes = sorted(nodes)
-    best = None
-    for r in range(1, len(nodes)):
-        for side in itertools.combinations(nodes, r):
-            s = set(side)
-            cut = sum(1 for a, b in edges if (a in s) != (b in s))
-            best = cut if best is None else min(best, cut)
-    return best
-
-
-def test_hcs_clusters_are_highly_connected():
-    rnd = random.Random(5)
-    nodes = list(range(14))
-    edges = sorted({(min(a, b), max(a, b)) for a, b in
-                    ((rnd.randrange(14), rnd.randrange(14)) for _ in range(40)) if a != b})
-    labels = graph.hcs_labels(sorted({v for e in edges for v in e}), edges)
-    clusters = {}
-    for v, c in labels.items():
-        clusters.setdefault(c, set()).add(v)
-    for c, members in clusters.items():
-        assert c == min(members)
-        if len(members) >= 2:
-            inner = [(a, b) for a, b in edges if a in members and b in members]
-            assert _min_cut_brute(members, inner) > len(members) / 2
-
-
 def test_degree_stats_counts(spark):
     df = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (5, 6), (4, 4)], "src long, dst long")
     rows = {r["vertex"]: r for r in graph.degree_stats(df, graph.connected_components(df)).collect()}
@@ -93,29 +48,6 @@ def test_degree_stats_counts(spark):
     assert 4 not in rows
 
 
-def test_two_edge_cut_is_the_most_balanced():
-    for seed in range(60):
-        rnd = random.Random(seed)
-        n = rnd.randint(5, 18)
-        perm = list(range(n))
-        rnd.shuffle(perm)
-        edges = {(min(perm[i], perm[(i + 1) % n]), max(perm[i], perm[(i + 1) % n])) for i in range(n)}
-        for _ in range(rnd.randint(0, n // 2)):
-            a, b = rnd.sample(range(n), 2)
-            edges.add((min(a, b), max(a, b)))
-        nodes = list(range(n))
-        adj = {v: set() for v in nodes}
-        for a, b in edges:
-            adj[a].add(b)
-            adj[b].add(a)
-        cuts = []
-        for e1, e2 in itertools.combinations(sorted(edges), 2):
-            side = graph._reach(0, adj, {e1, e2})
-            if len(side) < n:
-                cuts.append(side)
-        side = graph._two_cut_side(nodes, adj)
-        if not cuts:
-            assert side is None
-            continue
-        assert side is not None
-        assert graph._cut_key(nodes, side) == min(graph._cut_key(nodes, c) for c in cuts)
+def test_long_chain_is_one_component(spark):
+    df = spark.createDataFrame([(i, i + 1) for i in range(300)], "src long, dst long")
+    assert {r["component"] for r in graph.connected_components(df).collect()} == {0}

@@ -116,12 +116,6 @@ def test_lcs_kernels_match_dynamic_programming():
         assert sim.lcs_length(a.split(), b.split()) == lcs_dp(a.split(), b.split())
 
 
-def test_ratcliff_is_gestalt_ratio():
-    for a, b in PAIRS:
-        expected = 1.0 if not a and not b else difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
-        assert sim.ratcliff(a, b) == pytest.approx(expected)
-
-
 def test_rouge_f1_on_word_sets(spark):
     df = spark.createDataFrame([("a b c d", "a b x"), ("", "a"), ("a a a", "a")], "x string, y string")
     rows = df.select(
