@@ -23,8 +23,10 @@ from quire.llm.tables import stored
 from quire.llm.words import WHITE, span_hashes, split_words, text_slices
 
 SEQUENCE_TOKENS = 4096
+#: Text bytes encoded at once.
+SLICE_BYTES = 4 << 20
 #: Words whose ids a Python process remembers.
-CACHE_WORDS = 250_000
+CACHE_WORDS = 800_000
 
 
 class WordEncoder:
@@ -114,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int =
             _encoders[key] = WordEncoder(held.value)
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
-            for lo, hi, data, at in text_slices(batch.column(1)):
+            for lo, hi, data, at in text_slices(batch.column(1), SLICE_BYTES):
                 every, sizes = _encoders[key].encode(data, at)
                 every, ends = every.tobytes(), 4 * np.cumsum(sizes)
                 row, start, length, ids, total = [], [], [], [], []
