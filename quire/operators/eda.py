@@ -88,7 +88,8 @@ def infer_types(strings: DataFrame) -> DataFrame:
     for c in cols:
         v = F.trim(F.col(c))
         is_int = v.rlike("^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull()
-        is_num = v.try_cast("double").isNotNull()
+        # A cast would also take numbers with a type suffix, such as 1d.
+        is_num = v.try_cast("double").isNotNull() & ~v.rlike("[0-9.][dDfF]$")
         aggs.append(F.bool_and(F.col(c).isNull() | is_int).alias(f"{c}__int"))
         aggs.append(F.bool_and(F.col(c).isNull() | is_num).alias(f"{c}__num"))
     row = strings.agg(*aggs)
@@ -105,10 +106,20 @@ def infer_types(strings: DataFrame) -> DataFrame:
     return row.select(F.explode(F.array(*per_col)).alias("t")).select("t.column", "t.type")
 
 
-def cast_to_inferred(strings: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast each string column to its inferred type."""
-    return strings.select(*[F.col(c).try_cast(types[c]).alias(c) if types[c] != "string" else F.col(c)
-                            for c in strings.columns])
+def cast_to_inferred(strings: DataFrame, parse) -> DataFrame:
+    """Each text column in the type that all its values have: integer, decimal,
+    timestamp (if ``parse``, a column -> timestamp function, reads them) or text."""
+    # One row per column.
+    types = {r["column"]: r["type"] for r in infer_types(strings).collect()}
+    text = [c for c in strings.columns if types[c] == "string"]
+    dates = {r["column"] for r in date_columns(strings.select(*text), parse).collect() if r["is_date"]} if text else set()
+
+    def typed(c: str) -> Column:
+        if c in dates:
+            return parse(F.col(c))
+        return F.col(c) if types[c] == "string" else F.trim(F.col(c)).cast(types[c])
+
+    return strings.select(*[typed(c).alias(c) for c in strings.columns])
 
 
 def date_columns(df: DataFrame, parse) -> DataFrame:

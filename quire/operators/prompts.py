@@ -100,6 +100,34 @@ def parse_records(excerpts: DataFrame) -> DataFrame:
     return parsed.unionByName(missing)
 
 
+#: Parts of an article's report: column and the task whose responses fill it.
+REPORT_PARTS = {"summary": "summary", "risks": "risks", "controls": "controls", "procedures": "test_procedures"}
+
+
+def assemble_reports(articles: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per article: its latest usable response of each task, and the
+    tasks that have none.  A summary is usable if it holds more than white
+    space, any other response if at least one record can be read from it."""
+    fields = F.struct("line_no", F.struct("field_a", "field_b", "field_c").alias("r"))
+    records = (
+        parse_records(tag_excerpts(responses)).where("ok").groupBy("response_id")
+        .agg(F.transform(F.array_sort(F.collect_list(fields)), lambda x: x["r"]).alias("records"))
+    )
+    usable = F.when(F.col("task") == "summary", F.col("response").rlike("(?U)\\S")).otherwise(F.col("records").isNotNull())
+    found = responses.join(records, "response_id", "left").where(usable)
+    answer = F.struct("created_ts", "response_id", F.when(F.col("task") == "summary", F.col("response")).alias("text"), "records")
+    latest = found.groupBy("article_uuid").agg(
+        *[F.max(F.when(F.col("task") == task, answer)).alias(f"_{part}") for part, task in REPORT_PARTS.items()]
+    )
+    none = F.array().cast("array<struct<field_a:string,field_b:string,field_c:string>>")
+    return articles.select("article_uuid").distinct().join(latest, "article_uuid", "left").select(
+        "article_uuid",
+        F.col("_summary.text").alias("summary"),
+        *[F.coalesce(f"_{p}.records", none).alias(p) for p in REPORT_PARTS if p != "summary"],
+        F.array_compact(F.array(*[F.when(F.col(f"_{p}").isNull(), task) for p, task in REPORT_PARTS.items()])).alias("missing"),
+    )
+
+
 RESPONSE_JSON_SCHEMA = T.StructType([
     T.StructField("count", T.LongType()),
     T.StructField("status", T.StringType()),

@@ -93,8 +93,9 @@ def bm25_idf(index: dict[str, DataFrame]) -> DataFrame:
 
 def bm25_search(queries: DataFrame, index: dict[str, DataFrame], k: int = 15,
                 query_key: str = "query_id", query_text: str = "query_text",
-                k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
-    """Best ``k`` passages per query by BM25 (query repeats counted).
+                k1: float = BM25_K1, b: float = BM25_B, digits: int | None = None) -> DataFrame:
+    """Best ``k`` passages per query by BM25 (query repeats counted), scores
+    rounded to ``digits`` decimals before ranking if given.
 
     Only passages sharing a term with the query are scored.
     """
@@ -110,6 +111,8 @@ def bm25_search(queries: DataFrame, index: dict[str, DataFrame], k: int = 15,
         "qid", "key", (F.col("qtf") * F.col("idf") * F.col("tf") * (k1 + 1) / denom).alias("s")
     )
     scores = contrib.groupBy("qid", "key").agg(stable_sum(F.col("s")).alias("score"))
+    if digits is not None:
+        scores = scores.withColumn("score", F.round("score", digits))
     ranked = top_k(scores, ["qid"], [F.col("score").desc(), F.col("key")], k)
     return ranked.select(
         F.col("qid").alias(query_key), "rank", "key", "score", (F.col("rank") <= 3).alias("top")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.functions.dates import interval_number
 from quire.sources.tables import first_by
 
 
@@ -85,6 +86,36 @@ def series_features(calendar: DataFrame) -> DataFrame:
     )
 
 
+def lagged_growth(calendar: DataFrame) -> DataFrame:
+    """Growth of earlier quarters, known when a period is forecast.
+
+    A quarter is one row of a quarterly series and three of a monthly one.
+    Whatever is undefined (a missing value, a division by 0, the logarithm of
+    0) is null.
+    """
+    w = Window.partitionBy("series_id").orderBy("period")
+    quarterly = F.upper("freq") == "Q"
+    lags = calendar.select("series_id", "period", "value", *[
+        F.when(quarterly, F.lag("value", k).over(w)).otherwise(F.lag("value", 3 * k).over(w)).alias(f"q{k}")
+        for k in (1, 2, 3, 5)
+    ])
+
+    def ratio(a: str, b: str) -> Column:
+        r = F.try_divide(F.col(a), F.col(b))
+        return F.when(~F.isnan(r) & (F.abs(r) < float("inf")), r)
+
+    return lags.select(
+        "series_id", "period", "value",
+        (ratio("q1", "q5") - 1).alias("yoypctlag1"),
+        (F.col("q1") - F.col("q5")).alias("yoydiflag1"),
+        ratio("q1", "q2").alias("qoqratlag1"),
+        (ratio("q1", "q2") - 1).alias("qoqpctlag1"),
+        (ratio("q2", "q3") - 1).alias("qoqpctlag2"),
+        _ln(ratio("value", "q1")).alias("qoqld"),
+        _ln(ratio("q1", "q2")).alias("qoqldlag1"),
+    )
+
+
 def seasonal_adjust(calendar: DataFrame) -> DataFrame:
     """Ratio-to-moving-average adjustment of monthly series.
 
@@ -113,14 +144,53 @@ def seasonal_adjust(calendar: DataFrame) -> DataFrame:
     )
 
 
-def month_index(period) -> Column:
-    p = F.col(period) if isinstance(period, str) else period
-    return ((F.year(p) - 1970) * 12 + F.month(p) - 1).cast("int")
+def seasonal_forecast(calendar: DataFrame) -> DataFrame:
+    """(series_id, run, period, forecast, actual): run 'test' forecasts each
+    series' last year from the periods before it, run 'next' the year after it.
+
+    The logarithm of a series is taken as a straight line with an offset for
+    each calendar month, fitted by least squares.  That needs only sums: the
+    slope is the covariance with time over its variance, both within months.
+    With under two years of values there is no forecast.
+    """
+    year = F.when(F.upper("freq") == "Q", 4).otherwise(12)
+    back = F.row_number().over(Window.partitionBy("series_id").orderBy(F.col("period").desc()))
+    rows = calendar.select("series_id", "period", "value", year.alias("year"), back.alias("back"))
+    last = rows.where("back = 1").select("series_id", "period", "year", F.explode(F.sequence(F.lit(1), F.col("year"))).alias("k"))
+    wanted = rows.where("back <= year").select("series_id", F.lit("test").alias("run"), "period", F.col("value").alias("actual")).unionByName(
+        last.select("series_id", F.lit("next").alias("run"), F.add_months("period", (F.col("k") * 12 / F.col("year")).cast("int")).alias("period"),
+                    F.lit(None).cast("double").alias("actual"))
+    )
+    time = (interval_number("period", "M") / 12).alias("t")
+    known = rows.where("value is not null").withColumn(
+        "run", F.explode(F.when(F.col("back") > F.col("year"), F.array(F.lit("test"), F.lit("next"))).otherwise(F.array(F.lit("next"))))
+    ).select("series_id", "run", "year", F.month("period").alias("month"), time,
+             F.when(F.col("value") < float("inf"), _ln(F.col("value"))).alias("y"))
+    logs = F.col("y").isNotNull()
+    by_month = known.groupBy("series_id", "run", "month").agg(
+        F.first("year").alias("year"), F.count("*").alias("values"), F.count("y").alias("n"), F.avg("y").alias("y"),
+        F.avg(F.when(logs, F.col("t"))).alias("t"), F.covar_pop("t", "y").alias("cov"), F.var_pop(F.when(logs, F.col("t"))).alias("var"),
+    )
+    n = F.col("n")
+    line = by_month.groupBy("series_id", "run").agg(
+        (F.sum("values") >= 2 * F.first("year")).alias("enough"),
+        F.coalesce(F.try_divide(F.sum(n * F.col("cov")), F.sum(n * F.col("var"))), F.lit(0.0)).alias("slope"),
+        F.try_divide(F.sum(n * F.col("y")), F.sum(n)).alias("all_y"), F.try_divide(F.sum(n * F.col("t")), F.sum(n)).alias("all_t"),
+    )
+    offsets = by_month.where("n > 0").select("series_id", "run", "month", "y", "t")
+    log = F.coalesce("y", "all_y") + F.col("slope") * (interval_number("period", "M") / 12 - F.coalesce("t", "all_t"))
+    # A series of zeros has no logarithms; it stays at zero.
+    forecast = F.when(F.col("enough"), F.coalesce(F.exp(F.when(log > 700, 700.0).otherwise(log)), F.lit(0.0)))
+    return (
+        wanted.withColumn("month", F.month("period")).join(line, ["series_id", "run"], "left").join(offsets, ["series_id", "run", "month"], "left")
+        .select("series_id", "run", "period", forecast.alias("forecast"), "actual")
+    )
 
 
-def month_from_index(index) -> Column:
-    i = F.col(index) if isinstance(index, str) else index
-    return F.add_months(F.lit("1970-01-01").cast("date"), i)
+def forecast_error(forecast: DataFrame) -> DataFrame:
+    """Mean relative error of each series' forecasts where the actual value is positive."""
+    error = F.abs(F.col("forecast") - F.col("actual")) / F.col("actual")
+    return forecast.where("actual > 0 and forecast is not null").groupBy("series_id").agg(F.avg(error).alias("error"), F.count("*").alias("periods"))
 
 
 def merge_revisions(target: DataFrame | None, batch: DataFrame) -> DataFrame:

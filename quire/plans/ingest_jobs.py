@@ -61,6 +61,12 @@ def date_column_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda.date_columns(read_table(spark, data_dir, "articles"), news.parse_published)
 
 
+def load_typed_table(text: DataFrame, path: str) -> DataFrame:
+    """Find the type of every column of a table delivered as text, write the
+    converted table at ``path`` and return it read back."""
+    return write_and_read(eda.cast_to_inferred(text, news.parse_published), path)
+
+
 def first_row_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article row with the smallest uuid as a single JSON object."""
     a = read_table(spark, data_dir, "articles")

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from quire.functions.dates import interval_number, interval_start
 from quire.operators import eda, prompts, sampling, timeseries
 
 
@@ -84,8 +85,8 @@ def test_seasonal_adjust_of_a_pure_seasonal_series(spark):
 
 def test_month_index_round_trip(spark):
     df = spark.createDataFrame([(dt.date(1970, 1, 1),), (dt.date(2015, 7, 1),), (dt.date(1969, 12, 1),)], "d date")
-    rows = df.select("d", timeseries.month_index("d").alias("i")).select(
-        "d", "i", timeseries.month_from_index("i").alias("back")).collect()
+    rows = df.select("d", interval_number("d", "M").alias("i")).select(
+        "d", "i", interval_start("i", "M").alias("back")).collect()
     assert [r["i"] for r in rows] == [0, 546, -1]
     assert all(r["back"] == r["d"] for r in rows)
 
