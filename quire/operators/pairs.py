@@ -7,11 +7,15 @@ so the expensive per-text work never repeats per pair.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import similarity as sim
 from quire.functions import text as tx
+from quire.operators.graph import connected_components
+from quire.session import cut_lineage
 
 FEATURES = ["jaccard", "sorensen", "overlap", "levenshtein", "length", "rouge_1", "rouge_2"]
 
@@ -45,10 +49,6 @@ def labeled_pairs(pair_labels: DataFrame, profiles: DataFrame) -> DataFrame:
     return majority_target(pair_labels).join(a, "index1").join(b, "index2")
 
 
-def with_clean(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("clean1", F.col("a.clean")).withColumn("clean2", F.col("b.clean"))
-
-
 def qgram_features(pairs: DataFrame) -> DataFrame:
     i = sim.multiset_intersection("a.cmap", "b.cmap")
     p = pairs.withColumn("_i", i)
@@ -138,6 +138,34 @@ def pair_feature_table(pairs: DataFrame, digits: int = 6) -> DataFrame:
     )
 
 
+def duplicate_groups(snippets: DataFrame, duplicates: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(snippet_id, survivor, group_size) of every snippet with text.
+
+    Texts that are equal once cleaned are one from the start.  Of the others,
+    those that share a rare word or a rare pair of neighbouring words are
+    handed to ``duplicates`` as profile pairs (index1, index2, a, b); the
+    pairs it returns join their groups.  The smallest id of a group survives.
+    """
+    texts = snippets.where(F.col("text").isNotNull()).select("snippet_id", "text", tx.clean_text("text").alias("_clean"))
+    # Texts of which cleaning leaves nothing are only equal if they were before.
+    same = F.when(F.col("_clean") != "", F.concat(F.lit("c"), "_clean")).otherwise(F.concat(F.lit("t"), "text"))
+    texts = cut_lineage(texts.select("snippet_id", "text", F.sha2(same, 256).alias("same")))
+    first = cut_lineage(texts.groupBy("same").agg(F.min(F.struct("snippet_id", "text")).alias("f")).select("same", "f.*"))
+    words = F.col("words")
+    pairs_of_words = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
+    keys = first.select("snippet_id", tx.unicode_word_runs("text").alias("words")).where(F.size("words") > 0)
+    keys = keys.select(F.col("snippet_id").alias("id"), F.explode(F.array_distinct(F.concat(words, pairs_of_words))).alias("token"))
+    profiles = cleaned_profiles(first)
+    side = profiles.select("id", F.struct(*[c for c in profiles.columns if c != "id"]).alias("p"))
+    candidates = pairs_sharing(keys).join(side.select(F.col("id").alias("index1"), F.col("p").alias("a")), "index1").join(
+        side.select(F.col("id").alias("index2"), F.col("p").alias("b")), "index2")
+    links = duplicates(candidates).select(F.col("index1").alias("src"), F.col("index2").alias("dst"))
+    joined = connected_components(links).select(F.col("vertex").alias("snippet_id"), "component")
+    survivor = first.join(joined, "snippet_id", "left").select("same", F.coalesce("component", "snippet_id").alias("survivor"))
+    members = texts.select("snippet_id", "same").join(survivor, "same").select("snippet_id", "survivor")
+    return members.join(members.groupBy("survivor").agg(F.count("*").alias("group_size")), "survivor").select("snippet_id", "survivor", "group_size")
+
+
 def rare_token_pairs(snippets: DataFrame, max_df: int = 50) -> DataFrame:
     """Unordered pairs (index1 < index2) sharing at least one token held by
     at most ``max_df`` texts, with the number of such shared tokens.
@@ -148,6 +176,12 @@ def rare_token_pairs(snippets: DataFrame, max_df: int = 50) -> DataFrame:
     toks = snippets.where(F.col("text").isNotNull()).select(
         F.col("snippet_id").alias("id"), F.explode(F.array_distinct(tx.unicode_word_runs("text"))).alias("token")
     )
+    return pairs_sharing(toks, max_df)
+
+
+def pairs_sharing(toks: DataFrame, max_df: int = 50) -> DataFrame:
+    """(index1, index2, shared): ids that have tokens in common which at most
+    ``max_df`` ids hold, for distinct rows (id, token)."""
     df = toks.groupBy("token").agg(F.count("*").alias("df")).where(F.col("df") <= max_df)
     rare = toks.join(df.select("token"), "token")
     a = rare.select("token", F.col("id").alias("index1"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import text as tx
+from quire.session import cut_lineage
 
 BM25_K1 = 1.5
 BM25_B = 0.75
@@ -58,11 +59,17 @@ def passage_index(passages: DataFrame, key: str = "key", text_col: str = "text")
         F.count("*").cast("int").alias("tf"),
         F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
     )
-    terms = postings.groupBy("term").agg(F.count("*").alias("df"))
-    params = doc_lengths.agg(
-        F.count("*").alias("n_docs"), F.avg("doc_len").cast("double").alias("avgdl")
-    )
-    return {"postings": postings, "doc_lengths": doc_lengths, "terms": terms, "params": params}
+    return {"postings": postings, "doc_lengths": doc_lengths, "terms": document_frequencies(postings), "params": corpus_size(doc_lengths)}
+
+
+def document_frequencies(postings: DataFrame) -> DataFrame:
+    """(term, df) of an index's postings."""
+    return postings.groupBy("term").agg(F.count("*").alias("df"))
+
+
+def corpus_size(doc_lengths: DataFrame) -> DataFrame:
+    """One row: number of documents and their mean length."""
+    return doc_lengths.agg(F.count("*").alias("n_docs"), F.avg("doc_len").cast("double").alias("avgdl"))
 
 
 def index_view(index: dict[str, DataFrame]) -> DataFrame:
@@ -214,7 +221,8 @@ def smart_search(docs: DataFrame, queries: DataFrame, codes: list[str], k: int =
     Both sides use the topic-model token chain; query terms absent from the
     corpus are dropped, the query's tf statistics are its own.
     """
-    dtf = term_counts(docs, doc_key, tx.preprocess_tokens(doc_text))
+    # Stemming the corpus is the dear part: done once, read by each step below.
+    dtf = cut_lineage(term_counts(docs, doc_key, tx.preprocess_tokens(doc_text)))
     n_docs = docs.select(doc_key).distinct().agg(F.count("*").cast("double").alias("n"))
     df = dtf.groupBy("term").agg(F.count("*").alias("df"))
     dw = smart_weights(dtf, df, n_docs, codes)

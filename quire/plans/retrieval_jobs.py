@@ -10,7 +10,7 @@ from quire.functions import text as tx
 from quire.operators import chunking, retrieval, sparse
 from quire.operators.ordering import global_row_number
 from quire.plans.text_jobs import articles
-from quire.session import new_output_dir
+from quire.session import new_output_dir, write_and_read
 from quire.sources.news import clean_articles
 from quire.sources.tables import read_table
 
@@ -20,39 +20,41 @@ def passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunking.token_windows(articles(spark, data_dir), "article_uuid", "text")
 
 
-def _index(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Passage index tables (postings, lengths, document frequencies, corpus statistics)."""
-    return sparse.passage_index(passages(spark, data_dir))
+def build_index(spark: SparkSession, data_dir: str) -> str:
+    """Cut the articles into passages and write them with their index tables
+    to a new folder; returns its path, which the searches take."""
+    path = new_output_dir(spark, "passage_index")
+    stored = write_and_read(passages(spark, data_dir).select("key", "text"), f"{path}/passages")
+    index = sparse.passage_index(stored)
+    postings = write_and_read(index["postings"].sortWithinPartitions("term"), f"{path}/postings")
+    write_and_read(sparse.document_frequencies(postings).sortWithinPartitions("term"), f"{path}/terms")
+    lengths = write_and_read(index["doc_lengths"], f"{path}/doc_lengths")
+    write_and_read(sparse.corpus_size(lengths), f"{path}/params")
+    return path
 
 
-def write_index(index: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
-    """Persist the index tables under ``path`` (postings bucketed by term
-    order on disk) and return them read back."""
-    spark = next(iter(index.values())).sparkSession
-    out = {}
-    for name, df in index.items():
-        target = f"{path}/{name}"
-        w = df.sortWithinPartitions("term") if name in ("postings", "terms") else df
-        w.write.mode("errorifexists").parquet(target)
-        out[name] = spark.read.parquet(target)
-    return out
+def open_index(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables of a stored index and its ``passages``."""
+    return {t: spark.read.parquet(f"{path}/{t}") for t in ("passages", "postings", "terms", "doc_lengths", "params")}
 
 
 def passage_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, write and reload the passage index; one row per (term, key)."""
-    stored = write_index(_index(spark, data_dir), new_output_dir(spark, "passage_index"))
-    return sparse.index_view(stored)
+    return sparse.index_view(open_index(spark, build_index(spark, data_dir)))
 
 
-def bm25_passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best 15 passages per search query by BM25, the top 3 flagged."""
-    return sparse.bm25_search(read_table(spark, data_dir, "search_queries"), _index(spark, data_dir), k=15)
+def bm25_passage_search(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Best 15 passages per search query by BM25, the top 3 flagged.  Searches
+    the index stored at ``index_path``, or a new one."""
+    index = open_index(spark, index_path or build_index(spark, data_dir))
+    return sparse.bm25_search(read_table(spark, data_dir, "search_queries"), index, k=15)
 
 
-def two_stage_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_stage_rerank(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """The BM25 hits of each query re-ordered by ROUGE-1 F1 between query and passage."""
-    hits = bm25_passage_search(spark, data_dir)
-    return retrieval.rouge1_rerank(hits, read_table(spark, data_dir, "search_queries"), passages(spark, data_dir))
+    index_path = index_path or build_index(spark, data_dir)
+    hits = bm25_passage_search(spark, data_dir, index_path)
+    return retrieval.rouge1_rerank(hits, read_table(spark, data_dir, "search_queries"), open_index(spark, index_path)["passages"])
 
 
 def long_context_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +101,7 @@ def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_passage_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three term queries per passage from its top tf*ln(N/df) terms."""
-    psg = passages(spark, data_dir)
-    idx = sparse.passage_index(psg)
+    idx = open_index(spark, build_index(spark, data_dir))
     w = (
         idx["postings"].join(idx["terms"], "term").crossJoin(F.broadcast(idx["params"]))
         .select("key", "term", (F.col("tf") * F.log(F.col("n_docs") / F.col("df"))).alias("weight"))
@@ -110,7 +111,7 @@ def query_passage_training_pairs(spark: SparkSession, data_dir: str) -> DataFram
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_r", "term"))), lambda s: s["term"]), " ")
         .alias("query")
     )
-    return queries.join(psg.select("key", "text"), "key").select(
+    return queries.join(idx["passages"], "key").select(
         "key", "j", "query", F.concat(F.col("key"), F.lit(":"), F.col("text")).alias("passage")
     )
 

@@ -5,9 +5,10 @@ same."""
 import random
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from quire.operators import ml, sampling
+from quire.operators import ml, pairs, sampling
 
 FEATURES = ["jaccard", "levenshtein"]
 
@@ -45,3 +46,23 @@ def test_select_model_held_out_f1_and_round_trip(table, tmp_path):
 def test_cv_f1_of_separable_data(table):
     folded = sampling.stratified_folds(table.drop("split"), "target", k=3)
     assert ml.cv_f1(ml.prepare(folded, FEATURES), FEATURES, "logistic", k=3) >= 0.95
+
+
+def test_stack_is_one_model_that_beats_chance_on_unseen_rows(spark, tmp_path):
+    rng = random.Random(1)
+    rows = [(i, -i, y := i % 2, i % 3, y * 0.6 + rng.random() * 0.5, rng.random()) for i in range(240)]
+    table = spark.createDataFrame(rows, "index1 long, index2 long, target int, fold int, x double, noise double")
+    train, test = table.where("index1 < 180"), table.where("index1 >= 180")
+    ml.fit_stack(train, ["x", "noise"]).write().save(str(tmp_path / "stack"))
+    scored = ml.stack_scores(PipelineModel.load(str(tmp_path / "stack")), test, ["x", "noise"])
+    f1 = {r["model"]: r["f1"] for r in ml.stack_f1(scored).collect()}
+    assert set(f1) == {"stack", *ml.STACK_BASES} and min(f1.values()) > 0.9
+    assert scored.count() == 60
+
+
+def test_duplicate_groups_cover_every_text(spark):
+    texts = [(5, "Red apple tree"), (2, "red  APPLE tree"), (9, "red apple trees"), (3, "the"), (4, "of"), (6, None), (7, ""), (8, ""), (1, "blue sky")]
+    snippets = spark.createDataFrame(texts, "snippet_id long, text string")
+    found = pairs.duplicate_groups(snippets, lambda p: p.where("levenshtein(a.clean, b.clean) <= 1"))
+    got = {r["snippet_id"]: (r["survivor"], r["group_size"]) for r in found.collect()}
+    assert got == {5: (2, 3), 2: (2, 3), 9: (2, 3), 3: (3, 1), 4: (4, 1), 7: (7, 2), 8: (7, 2), 1: (1, 1)}
