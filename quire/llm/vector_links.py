@@ -187,7 +187,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     side = lambda s: trees.select("size", *[F.col(c).alias(f"{s}{n}") for c, n in (("cell", ""), ("part", "_part"), ("ids", "_ids"), ("weights", "_weights"), ("vectors", "_vectors"))])
     compare = arrow_udf(_compare(cosine), "array<struct<id:long,n:long,root:long>>")
     links = stored(
-        pairs.join(side("a"), ["size", "a"]).join(side("b"), ["size", "b"]).where("a < b or a_part <= b_part")
+        pairs.join(side("a"), ["size", "a"]).join(side("b"), ["size", "b"]).where("a != b or a_part <= b_part")
         .select(F.explode(compare("a_ids", "a_weights", "a_vectors", "b_ids", "b_weights", "b_vectors")).alias("link")).select("link.*"),
         "vector-links",
     )

@@ -101,6 +101,15 @@ def test_vector_links_match_all_pairs(spark, subtree):
     assert {r["id"]: (r["n_links"], r["component"]) for r in out} == {i: (int(near[i].sum()) - 1 if i < len(x) else 0, root[i]) for i in ids}
 
 
+def test_vector_links_between_cells_of_several_parts(spark):
+    x = np.random.default_rng(5).normal(size=(300, 3)) * 0.3 + 1
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.99
+    root = _components(range(len(x)), [(a, b) for a, b in zip(*np.nonzero(near)) if a < b])
+    out = vector_links(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), cosine=0.99, subtree=16).collect()
+    assert {r["id"]: (r["n_links"], r["component"]) for r in out} == {i: (int(near[i].sum()) - 1, root[i]) for i in range(len(x))}
+
+
 def test_empty_tables(spark):
     none = _docs(spark, [(1, "x")]).where("false")
     assert drop_repeated_lines(none).count() == remove_repeated_passages(none).count() == near_duplicate_components(none).count() == 0
