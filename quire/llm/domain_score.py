@@ -1,140 +1,112 @@
 """Scores documents by cross-entropy difference: how much better a language
 model of a target domain predicts them than one of the whole corpus.
 
-Both are bigram models of the same build over one vocabulary, counted over
-all documents in one go.  Words and word pairs need a share of the corpus,
-which bounds the size of the model for a corpus of any size; rarer pairs fall
-back on their second word, rarer words are one unknown word.
+Both are bigram models of the same build, counted over all documents in one
+go.  All words and word pairs that occur at least twice count, so the models
+grow with the corpus.  They stay in a table: the documents' words and pairs,
+gathered by slices of text, are joined with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from quire.llm.linear import sums
-from quire.llm.tables import stored
-from quire.llm.words import ALNUM, Words, split_words, text_slices
+from quire.llm.tables import free_name, stored
+from quire.llm.words import ALNUM, split_words, text_slices
 
-#: Least share of all words for a word and for a pair, as powers of two: at
-#: most 2^18 words and 2^22 pairs, 50 MB, reach the tasks.
-WORD_SHARE, PAIR_SHARE = 18, 22
+#: Least occurrences of a word or pair; rarer pairs fall back on their second
+#: word, rarer words are one unknown word.
+LEAST_COUNT = 2
 #: Weight of the second word's own frequency, in observations of the first.
 PRIOR = 50.0
-#: Keys that a task counts before it passes the counts on.
-COUNT_KEYS = 4_000_000
-START, UNKNOWN, FIRST_WORD = 0, 1, 2
-
-
-@dataclass
-class DomainModel:
-    """Log ratios of target to corpus probability."""
-
-    words: np.ndarray
-    #: By word number: of the word itself, and of its weight as a first word.
-    word_ratio: np.ndarray
-    context_ratio: np.ndarray
-    pairs: np.ndarray
-    pair_ratio: np.ndarray
-
-    def score(self, pairs: np.ndarray) -> np.ndarray:
-        """Loss under the target model less that under the corpus model, by word."""
-        ratio = self.word_ratio[pairs & 0xFFFFFFFF]
-        if len(self.pairs):
-            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-            ratio = np.where(self.pairs[at] == pairs, self.pair_ratio[at], ratio)
-        return self.context_ratio[pairs >> 32] - ratio
-
-
-def _word_keys(words: Words) -> np.ndarray:
-    return words.hashes().view(np.int64)
-
-
-def _pair_keys(vocabulary: np.ndarray) -> Callable[[Words], np.ndarray]:
-    def keys(words: Words) -> np.ndarray:
-        h = _word_keys(words)
-        number = np.full(len(h), UNKNOWN, np.int64)
-        if len(vocabulary):
-            at = np.minimum(np.searchsorted(vocabulary, h), len(vocabulary) - 1)
-            number = np.where(vocabulary[at] == h, at + FIRST_WORD, UNKNOWN)
-        before = np.concatenate([[START], number[:-1]])[: len(number)]
-        before[words.first[:-1][words.count > 0]] = START
-        return before << 32 | number
-
-    return keys
-
-
-def _counts(docs: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
-    """(key, n, n_target): occurrences in all documents and in target ones."""
-
-    def count(batches) -> Iterator[pa.RecordBatch]:
-        kept: list[list[np.ndarray]] = [[], []]
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for k, keys in enumerate(kept):
-                key, n = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
-                other = np.zeros(len(n), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in ((key, other, n) if k else (key, n, other))], ["key", "n", "n_target"])
-                keys.clear()
-
-        for batch in batches:
-            target = batch.column(1).to_numpy(zero_copy_only=False)
-            for lo, hi, data, at in text_slices(batch.column(0)):
-                words = split_words(data, at, ALNUM, lower=True)
-                keys = keys_of(words)
-                kept[0].append(keys)
-                kept[1].append(keys[np.repeat(target[lo:hi], words.count).astype(bool)])
-                if sum(map(len, kept[0])) > COUNT_KEYS:
-                    yield from counted()
-        yield from counted()
-
-    return docs.mapInArrow(count, "key long, n long, n_target long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-
-
-def _columns(rows: DataFrame) -> list[np.ndarray]:
-    """Key, n and n_target of a bounded number of rows, by rising key."""
-    table = rows.select("key", "n", "n_target").toArrow()
-    order = np.argsort(table["key"].to_numpy())
-    return [table[c].to_numpy()[order] for c in ("key", "n", "n_target")]
-
-
-def fit_domain_model(docs: DataFrame, target_col: str, text_col: str = "text") -> DomainModel:
-    """Counts all words and word pairs of ``docs``; rows where ``target_col``
-    holds are the target domain."""
-    texts = docs.select(text_col, F.coalesce(F.col(target_col), F.lit(False)).alias("target"))
-    counts = stored(_counts(texts, _word_keys), "word-counts")
-    # Totals of the corpus and of the target.
-    total = np.array([x or 0 for x in counts.agg(F.sum("n"), F.sum("n_target")).first()], float)
-    words, *n = _columns(counts.where(F.col("n") >= max(2.0, total[0] / 2**WORD_SHARE)))
-    starts = [r or 0 for r in texts.where(F.length(text_col) > 0).agg(F.count("*"), F.sum(F.col("target").cast("long"))).first()]
-    n = np.stack([np.concatenate([[s, t - x.sum()], x]) for s, t, x in zip(starts, total, n)])
-    chance = (n + 1) / (total[:, None] + len(words) + 1)
-
-    pairs, *both = _columns(_counts(texts, _pair_keys(words)).where(F.col("n") >= max(2.0, total[0] / 2**PAIR_SHARE)))
-    seen = np.stack(both) + PRIOR * chance[:, pairs & 0xFFFFFFFF]
-    log_ratio = lambda x: np.log(x[1] / x[0]).astype(np.float32)
-    return DomainModel(words, log_ratio(chance), log_ratio(n + PRIOR), pairs, log_ratio(seen))
-
-
-def score_domain(docs: DataFrame, model: DomainModel, text_col: str = "text", out: str = "domain") -> DataFrame:
-    """``docs`` with a struct column ``out``: ``n_words`` and ``difference``, the
-    mean loss of a word under the target model less that under the corpus
-    model.  Low values are like the target.  Texts without words get null."""
-    held = docs.sparkSession.sparkContext.broadcast(model)
+#: What a key stands for: a word, a word after another, the last word of a text.
+WORD, PAIR, LAST = 0, 1, 2
+GRAMS = "kind int, key long, word long, n long, n_target long, rows array<long>, counts array<int>"
 
-    def score(texts: pa.Array) -> pa.Array:
-        keys_of, n, loss = _pair_keys(held.value.words), [np.zeros(0, np.int64)], [np.zeros(0)]
-        for _, _, data, at in text_slices(texts):
-            words = split_words(data, at, ALNUM, lower=True)
-            loss.append(sums(held.value.score(keys_of(words)), words.first))
-            n.append(words.count)
-        n, loss = np.concatenate(n), np.concatenate(loss)
-        return pa.StructArray.from_arrays([pa.array(n), pa.array(loss / np.maximum(n, 1), mask=n == 0)], ["n_words", "difference"])
 
-    return docs.withColumn(out, arrow_udf(score, "struct<n_words:long,difference:double>")(F.col(text_col)))
+def _mixed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for two in order."""
+    x = (before ^ before >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + word
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ x >> np.uint64(27)
+
+
+def _grams(batches) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct word, pair and last word of a slice, with the
+    documents that hold it and how often, from (row, target, text)."""
+    for batch in batches:
+        ids, target = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        for lo, hi, data, at in text_slices(batch.column(2)):
+            words = split_words(data, at, ALNUM, lower=True)
+            h = words.hashes().view(np.uint64)
+            if not len(h):
+                continue
+            doc, some = np.repeat(np.arange(hi - lo), words.count), words.count > 0
+            before = np.concatenate([np.zeros(1, np.uint64), h[:-1]])
+            before[words.first[:-1][some]] = 0
+            last = words.first[1:][some] - 1
+            for kind, key, word, of in ((WORD, h, h, doc), (PAIR, _mixed(before, h), h, doc), (LAST, h[last], h[last], doc[last])):
+                order = np.lexsort((of, key))
+                key, word, of = key[order], word[order], of[order]
+                new_key = np.concatenate([[True], key[1:] != key[:-1]])
+                new = np.flatnonzero(new_key | np.concatenate([[True], of[1:] != of[:-1]]))
+                counts, of = np.diff(np.append(new, len(key))), of[new]
+                start, lists = np.flatnonzero(new_key), np.flatnonzero(new_key[new])
+                offsets = pa.array(np.append(lists, len(new)).astype(np.int32))
+                columns = [
+                    np.full(len(start), kind, np.int32), key[start].view(np.int64), word[start].view(np.int64),
+                    np.add.reduceat(counts, lists), np.add.reduceat(counts * target[lo:hi][of], lists),
+                ]
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (ids[lo:hi][of], counts.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], ["kind", "key", "word", "n", "n_target", "rows", "counts"])
+
+
+def _log_ratio(target: Column, corpus: Column) -> Column:
+    return F.log(target / corpus)
+
+
+def _values(grams: DataFrame) -> tuple[DataFrame, float, float]:
+    """(kind, key, value): what an occurrence adds to the loss difference of
+    its text; and what every text and every word add besides."""
+    counts = stored(grams.groupBy("kind", "key").agg(F.first("word").alias("word"), F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "gram-counts")
+    known = F.col("n") >= LEAST_COUNT
+    sums = [F.sum(c) for c in ("n", "n_target")] + [F.sum(F.when(known, F.col(c)).otherwise(0)) for c in ("n", "n_target")]
+    found = {r[0]: [float(x) for x in r[1:]] for r in counts.groupBy("kind").agg(*sums, F.count(F.when(known, 1))).collect()}
+    n, n_target, n_known, target_known, size = found.get(WORD, [0.0] * 5)
+    texts, target_texts = found.get(LAST, [0.0] * 5)[:2]
+    every_text = float(np.log((target_texts + PRIOR) / (texts + PRIOR)))
+    unknown = float(np.log((n_target - target_known + 1) / (n_target + size + 1) * (n + size + 1) / (n - n_known + 1)))
+
+    words = counts.where((F.col("kind") == WORD) & known).select(
+        "word", ((F.col("n") + 1) / (n + size + 1)).alias("chance"), ((F.col("n_target") + 1) / (n_target + size + 1)).alias("target_chance"),
+        _log_ratio(F.col("n_target") + PRIOR, F.col("n") + PRIOR).alias("context"),
+    )
+    word = _log_ratio(F.col("target_chance"), F.col("chance"))
+    pair = _log_ratio(F.col("n_target") + PRIOR * F.col("target_chance"), F.col("n") + PRIOR * F.col("chance"))
+    value = F.when(F.col("kind") == WORD, F.col("context") - word + unknown).when(F.col("kind") == PAIR, word - pair).otherwise(-F.col("context"))
+    return counts.where(known | (F.col("kind") == LAST)).join(words, "word").select("kind", "key", value.alias("value")), every_text, -unknown
+
+
+def score_domain(docs: DataFrame, target_col: str, text_col: str = "text", out: str = "domain") -> DataFrame:
+    """``docs`` with a struct column ``out``: ``n_words`` and ``difference``, the
+    mean loss of a word under the target model less that under the corpus
+    model.  Rows where ``target_col`` holds are the target domain.  Low values
+    are like the target.  Texts without words get null."""
+    row = free_name(docs, "_row")
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "domain-documents")
+    texts = docs.select(row, F.coalesce(F.col(target_col), F.lit(False)).alias("target"), text_col)
+    grams = stored(texts.mapInArrow(_grams, GRAMS), "grams")
+    values, every_text, every_word = _values(grams)
+    held = grams.join(values, ["kind", "key"], "left").where((F.col("kind") == WORD) | F.col("value").isNotNull())
+    held = held.select("kind", F.coalesce("value", F.lit(0.0)).alias("value"), F.explode(F.arrays_zip("rows", "counts")).alias("at"))
+    n = F.col("at.counts")
+    total = held.groupBy(F.col("at.rows").alias(row)).agg(F.sum(F.when(F.col("kind") == WORD, n).otherwise(0)).alias("_n"), F.sum(n * F.col("value")).alias("_sum"))
+    difference = (F.col("_sum") + every_text) / F.col("_n") + every_word
+    scores = total.select(row, F.struct(F.col("_n").alias("n_words"), difference.alias("difference")).alias(out))
+    none = F.struct(F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("double").alias("difference"))
+    return docs.join(scores, row, "left").withColumn(out, F.coalesce(out, none)).drop(row)

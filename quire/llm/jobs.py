@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.benchmark import copied_passages
-from quire.llm.domain_score import fit_domain_model, score_domain
+from quire.llm.domain_score import score_domain
 from quire.llm.language import fit_language_model, identify_language
 from quire.llm.lines import drop_repeated_lines
 from quire.llm.linear import about
@@ -106,8 +106,7 @@ def target_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
     target = about(good, TARGET_DOCUMENTS, F.col("doc_id")).withColumn("target", F.lit(True))
-    model = fit_domain_model(docs.join(F.broadcast(target), "doc_id", "left"), "target")
-    return score_domain(docs, model).select("doc_id", "domain.n_words", F.col("domain.difference").alias("loss_difference"))
+    return score_domain(docs.join(F.broadcast(target), "doc_id", "left"), "target").select("doc_id", "domain.n_words", F.col("domain.difference").alias("loss_difference"))
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

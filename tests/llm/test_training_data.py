@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from quire.llm import jobs
 from quire.llm.benchmark import copied_passages, remove_copied_passages
+from quire.llm.domain_score import score_domain
 from quire.llm.packing import pack, pack_histogram, token_pieces
 from quire.sources.tables import read_table
 
@@ -94,3 +95,19 @@ def test_scores_part_labelled_documents(spark, sf_dir):
     assert ranked(jobs.toxicity_severity(spark, sf_dir).collect(), "severity", "toxic") > 0.95
     assert ranked(jobs.document_quality(spark, sf_dir).collect(), "quality", "quality") > 0.95
     assert ranked(jobs.target_domain_scores(spark, sf_dir).collect(), "loss_difference", "quality") < 0.1
+
+
+def test_domain_scores_count_rare_words_and_pairs_of_a_large_corpus(spark):
+    # Made-up texts: an ordinary vocabulary, and pairs of which each occurs in few texts.
+    texts = [(i, "common words fill most of this text " * 3000, False) for i in range(40)]
+    texts += [(100 + i, "rare gem", True) for i in range(3)] + [(200 + i, "odd coin", False) for i in range(3)] + [(300, None, True), (301, " ", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, target boolean")
+    got = {r["doc_id"]: r["domain"] for r in score_domain(docs, "target").collect()}
+    # Counts (target, all) by the model's definition: 840,012 words in all, 6 of the target, 11 distinct.
+    chance = lambda t, n: np.array([(t + 1) / (6 + 11 + 1), (n + 1) / (840_012 + 11 + 1)])
+    loss = lambda seen, before, word: -np.log((seen + 50 * word) / (before + 50))
+    for doc, t in ((100, 3), (200, 0)):
+        seen = np.array([t, 3])
+        both = loss(seen, np.array([3, 46]), chance(t, 3)) + loss(seen, seen, chance(t, 3))
+        assert got[doc]["n_words"] == 2 and abs(got[doc]["difference"] - (both[0] - both[1]) / 2) < 1e-9
+    assert [tuple(got[i]) for i in (300, 301)] == [(0, None)] * 2
