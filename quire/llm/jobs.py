@@ -12,7 +12,6 @@ from quire.llm.benchmark import copied_passages
 from quire.llm.domain_score import score_domain
 from quire.llm.language import fit_language_model, identify_language
 from quire.llm.lines import drop_repeated_lines
-from quire.llm.linear import about
 from quire.llm.near_duplicates import near_duplicate_components
 from quire.llm.packing import pack, token_pieces
 from quire.llm.passages import remove_repeated_passages
@@ -21,9 +20,6 @@ from quire.llm.toxicity import fit_severity, score_severity
 from quire.llm.vector_links import vector_links
 from quire.sources.tables import read_table
 
-#: Labelled documents of good quality that stand for the target domain, about.
-TARGET_DOCUMENTS = 50_000
-
 
 def _digest(text: str):
     return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
@@ -105,8 +101,7 @@ def target_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     document than one of all documents, in nats a word (low: well-rated)."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    target = about(good, TARGET_DOCUMENTS, F.col("doc_id")).withColumn("target", F.lit(True))
-    return score_domain(docs.join(F.broadcast(target), "doc_id", "left"), "target").select("doc_id", "domain.n_words", F.col("domain.difference").alias("loss_difference"))
+    return score_domain(docs.join(good.withColumn("target", F.lit(True)), "doc_id", "left"), "target").select("doc_id", "domain.n_words", F.col("domain.difference").alias("loss_difference"))
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,3 +111,11 @@ def test_domain_scores_count_rare_words_and_pairs_of_a_large_corpus(spark):
         both = loss(seen, np.array([3, 46]), chance(t, 3)) + loss(seen, seen, chance(t, 3))
         assert got[doc]["n_words"] == 2 and abs(got[doc]["difference"] - (both[0] - both[1]) / 2) < 1e-9
     assert [tuple(got[i]) for i in (300, 301)] == [(0, None)] * 2
+
+
+def test_all_well_rated_documents_are_the_target(spark, tmp_path):
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id")
+    docs.selectExpr("doc_id", "concat('text ', doc_id % 7) AS text").write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    # The target is the whole corpus, so both models are the same.
+    assert jobs.target_domain_scores(spark, str(tmp_path)).where("abs(loss_difference) < 1e-12").count() == 60_000
