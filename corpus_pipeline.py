@@ -42,9 +42,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near duplicates, keeps the document with the smallest id."""
-    first = near_duplicate_components(docs).where("doc = component").select(F.col("doc").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"] == first["_first"], "left_semi")
+    """Of every group of near duplicates, keeps one row: that with the smallest
+    id.  Rows without an id take part, but only stay if none in their group has one."""
+    row = free_name(docs, "_row")
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_components(docs, id_col=row).select(F.col("doc").alias(row), "component")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))
+    first = docs.join(groups, row).groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.row").alias(row))
+    return docs.join(first, row, "left_semi").drop(row)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from quire.llm.lines import build_index, drop_repeated_lines, probe
 from quire.llm.near_duplicates import near_duplicate_components
 from quire.llm.passages import remove_repeated_passages
@@ -87,6 +88,14 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert {r["doc"]: (r["n_shingles"], r["component"]) for r in out} == {i: (len(sets[i]), c) for i, c in _components(sets, links).items()}
 
 
+def test_one_row_of_near_duplicates_stays_with_or_without_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(40)) for x in "abcd")
+    texts = [(None, a), (7, a + " more"), (5, a), (5, a), (None, b), (None, b), (3, c), (3, d), (None, "one")]
+    kept = keep_one_of_near_duplicates(spark, _docs(spark, texts), "")
+    assert kept.columns == ["doc_id", "text", "n_lines", "_lines"]
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, b), (0, "one"), (3, c), (3, d), (5, a)]
+
+
 @pytest.mark.parametrize("subtree", [16, 4096])
 def test_vector_links_match_all_pairs(spark, subtree):
     rng = np.random.default_rng(4)
