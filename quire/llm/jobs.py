@@ -17,7 +17,10 @@ from quire.llm.packing import pack, token_pieces
 from quire.llm.passages import remove_repeated_passages
 from quire.llm.quality import fit_quality, score_quality
 from quire.llm.toxicity import fit_severity, score_severity
+from quire.llm.tables import stored
 from quire.llm.vector_links import vector_links
+from quire.llm.web_archive import captures, metadata_field, read_records, write_archives
+from quire.session import new_output_dir
 from quire.sources.tables import read_table
 
 
@@ -108,3 +111,22 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: others with a cosine of 0.9 or more, its group, and whether it stands for the group."""
     found = vector_links(read_table(spark, data_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def web_archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as web archives and lists the captures read back from
+    them: size and digest of each payload, and for repeated payloads the page
+    that holds it."""
+    path = new_output_dir(spark, "web_archives")
+    write_archives(read_table(spark, data_dir, "pages"), path, "page_id", "url", "html")
+    page = captures(read_records(spark, path)).select(
+        "record_id", "record_type", metadata_field("page-id").cast("long").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
+        F.coalesce("refers_to", "record_id").alias("holder"),
+    )
+    page = stored(page, "captures")
+    # A response holds its own payload, so all rows find theirs in the same way.
+    holder = F.min(F.struct("page_id", "payload_bytes", "payload_digest")).alias("held")
+    held = page.where("record_type = 'response'").groupBy(F.col("record_id").alias("holder")).agg(holder)
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("held.page_id"))
+    return page.join(held, "holder", "left").select("page_id", "held.payload_bytes", "held.payload_digest", "record_type", refers_to.alias("refers_to"))
