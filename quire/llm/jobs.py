@@ -119,14 +119,14 @@ def web_archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
     that holds it."""
     path = new_output_dir(spark, "web_archives")
     write_archives(read_table(spark, data_dir, "pages"), path, "page_id", "url", "html")
-    page = captures(read_records(spark, path)).select(
-        "record_id", "record_type", metadata_field("page-id").cast("long").alias("page_id"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
-        F.coalesce("refers_to", "record_id").alias("holder"),
-    )
-    page = stored(page, "captures")
+    size, digest = F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")
+    small = F.when(F.col("record_type") == "metadata", F.col("payload")).alias("payload")
+    records = read_records(spark, path).select("record_id", "record_type", "headers", "concurrent_to", small, size, digest)
+    holder = F.coalesce(F.col("headers")["warc-refers-to"], "record_id").alias("holder")
+    found = captures(stored(records, "records"))
+    page = stored(found.select("record_id", "record_type", metadata_field("page-id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", holder), "captures")
     # A response holds its own payload, so all rows find theirs in the same way.
-    holder = F.min(F.struct("page_id", "payload_bytes", "payload_digest")).alias("held")
-    held = page.where("record_type = 'response'").groupBy(F.col("record_id").alias("holder")).agg(holder)
+    first = F.min(F.struct("page_id", "payload_bytes", "payload_digest")).alias("held")
+    held = page.where("record_type = 'response'").groupBy(F.col("record_id").alias("holder")).agg(first)
     refers_to = F.when(F.col("record_type") == "revisit", F.col("held.page_id"))
     return page.join(held, "holder", "left").select("page_id", "held.payload_bytes", "held.payload_digest", "record_type", refers_to.alias("refers_to"))

@@ -13,13 +13,23 @@ slot within the run.  The node in slot zero then emits the parent.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.tables import stored
 from quire.operators.ordering import global_row_number
 from quire.session import cut_lineage
 
 
+#: Levels whose paths are joined in one job on the way down.
+CHAINED_LEVELS = 4
+#: Nodes that one task takes.  Upper levels have few; more tasks would only cost time and driver memory.
+TASK_NODES = 50_000
+_NO_PATH = "cast(array() as array<struct<before:binary,after:binary>>)"
+
+
 def row_digest(*values: Column | str) -> Column:
     """SHA-256 (binary) of the values: each as its UTF-8 size, a colon and its text, or ``-`` for null."""
     texts = [(F.col(v) if isinstance(v, str) else v).cast("string") for v in values]
@@ -41,6 +51,19 @@ def fold(leaf: str, path: str) -> Column:
     return F.expr(f"aggregate({path}, {leaf}, (node, level) -> {_joined('level.before, node, level.after')})")
 
 
+def _kept(nodes: DataFrame, rows: int) -> DataFrame:
+    """Checkpoint of a level of about so many rows."""
+    return cut_lineage(nodes.coalesce(rows // TASK_NODES + 1))
+
+
+def _height(size: int, fanout: int) -> int:
+    """Levels above the leaves of a tree."""
+    height = 0
+    while fanout**height < size:
+        height += 1
+    return height
+
+
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     """Adds the digests that stand ``before`` and ``after`` each node in its run."""
     found = nodes
@@ -54,37 +77,43 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     return found.selectExpr(*nodes.columns, f"concat({before}) as before", f"concat({after}) as after")
 
 
-def _grow(nodes: DataFrame, largest: int, fanout: int) -> tuple[list[DataFrame], DataFrame]:
+def _grow(nodes: DataFrame, total: int, largest: int, heights: set[int], fanout: int) -> tuple[list[DataFrame], DataFrame]:
     """Levels of all trees from the leaves up, and each tree's last node with its height.
 
-    ``nodes`` are numbered ``at`` from 0 in each ``tree`` of ``size`` nodes, at most ``largest``.
+    The ``total`` nodes are numbered ``at`` from 0 in each ``tree`` of ``size``
+    nodes, at most ``largest``; ``heights`` are those that the trees have.
     """
-    levels, tops = [], nodes.where("size = 1").selectExpr("tree", "node", "0 as height")
-    while largest > 1:
-        levels.append(cut_lineage(_with_siblings(nodes.where("size > 1"), fanout)))
+    levels, tops = [], []
+    while True:
+        if len(levels) in heights:
+            tops.append(nodes.where("size = 1").selectExpr("tree", "node", f"{len(levels)} as height"))
+        if largest <= 1:
+            return levels, cut_lineage(reduce(DataFrame.unionAll, tops).coalesce(total // TASK_NODES + 1))
+        levels.append(_kept(_with_siblings(nodes.where("size > 1"), fanout), total // fanout ** len(levels)))
         nodes = levels[-1].where(f"at % {fanout} = 0").selectExpr("tree", f"at div {fanout} as at", f"(size + {fanout - 1}) div {fanout} as size", f"{_joined('before, node, after')} as node")
         largest = -(-largest // fanout)
-        tops = tops.unionAll(nodes.where("size = 1").selectExpr("tree", "node", f"{len(levels)} as height"))
-    return levels, cut_lineage(tops)
 
 
-def _trace(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
+def _trace(leaves: DataFrame, total: int, levels: list[DataFrame], tops: DataFrame, heights: set[int], fanout: int) -> DataFrame:
     """Leaves with ``path``, their siblings from the lowest level up, and ``ends``.
 
     ``tops`` has both for each tree's last node; they are handed down level by level.
     """
-    above = tops.where(f"height = {len(levels)}").selectExpr("tree", "0L as up", "path", "ends")
+    def with_tops(paths: DataFrame | None, height: int, up: int = 0) -> DataFrame:
+        at_top = tops.where(f"height = {height}").selectExpr("tree", f"{up}L as up", "path", "ends")
+        return at_top if paths is None else paths.unionAll(at_top) if height in heights else paths
+
+    above = with_tops(None, len(levels), 0 if levels else -1)
     for height in range(len(levels) - 1, 0, -1):
         found = levels[height].selectExpr("tree", "at", f"at div {fanout} as up", "before", "after").join(above, ["tree", "up"])
-        found = found.selectExpr("tree", "at as up", "concat(array(struct(before, after)), path) as path", "ends")
-        above = cut_lineage(found.unionAll(tops.where(f"height = {height}").selectExpr("tree", "0L as up", "path", "ends")))
+        above = with_tops(found.selectExpr("tree", "at as up", "concat(array(struct(before, after)), path) as path", "ends"), height)
+        if height % CHAINED_LEVELS == 0:
+            above = _kept(above, total // fanout**height)
     # A leaf that is a tree of its own is found below number -1, which no run has.
-    every = leaves.where("size = 1").selectExpr("row", "tree", "node", "-1L as up", "cast(array() as array<struct<before:binary,after:binary>>) as own")
+    every = leaves.where("size = 1").selectExpr("row", "tree", "node", "-1L as up", f"{_NO_PATH} as own")
     if levels:
         every = every.unionAll(levels[0].selectExpr("row", "tree", "node", f"at div {fanout} as up", "array(struct(before, after)) as own"))
-        above = above.unionAll(tops.where("height = 0").selectExpr("tree", "-1L as up", "path", "ends"))
-    else:
-        above = above.withColumn("up", F.lit(-1).cast("long"))
+        above = with_tops(above, 0, -1)
     return every.join(above, ["tree", "up"]).selectExpr("row", "node", "concat(own, path) as path", "ends")
 
 
@@ -102,17 +131,24 @@ def merkle_manifest(rows: DataFrame, leaf: Column, group: str, order: str, keep:
     grows with the logarithm of the table.
     """
     leaves = rows.select(F.struct(*keep).alias("row"), F.col(group).alias("_group"), F.col(order).alias("_order"), leaf.alias("node"))
-    numbered = global_row_number(leaves, [F.col("_group"), F.col("_order"), F.col("node")], "n")
+    # Stored first: the sort below reads its input twice, and texts are hashed once.
+    numbered = global_row_number(stored(leaves, "manifest-leaves"), [F.col("_group"), F.col("_order"), F.col("node")], "n")
     groups = cut_lineage(numbered.groupBy(F.col("_group").alias("_same")).agg(F.min("n").alias("tree"), F.count("*").alias("size")))
     leaves = numbered.join(groups, F.col("_group").eqNullSafe(F.col("_same"))).selectExpr("row", "tree", "n - tree as at", "size", "node")
-    n_groups, largest = groups.agg(F.count("*"), F.max("size")).first()
-    levels, tops = _grow(leaves, largest or 0, fanout)
+    n_groups, total, largest = groups.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    if not n_groups:
+        return leaves.select(*[F.col("row")[c].alias(c) for c in keep], F.col("node").alias("leaf"), F.col("node").alias("subroot"), F.col("node").alias("root"), F.expr(_NO_PATH).alias("path"))
+    # A tree of n leaves is as high as the number of powers below n.
+    powers = ", ".join(f"{fanout**h}L" for h in range(_height(largest, fanout) + 1))
+    heights = {h for h, in groups.selectExpr(f"size(filter(array({powers}), p -> p < size))").distinct().collect()}
+    levels, tops = _grow(leaves, total, largest, heights, fanout)
 
     ranked = global_row_number(tops, [F.col("tree")], "n")
     subroots = ranked.selectExpr("struct(tree, height) as row", "0L as tree", "n - 1 as at", f"{n_groups}L as size", "node")
-    upper, top = _grow(subroots, n_groups, fanout)
-    top = top.selectExpr("tree", "height", "cast(array() as array<struct<before:binary,after:binary>>) as path", "node as ends")
-    proven = _trace(subroots, upper, top, fanout)
-    tops = cut_lineage(proven.selectExpr("row.tree", "row.height", "path", "struct(node as subroot, ends as root) as ends"))
-    found = _trace(leaves, levels, tops, fanout)
+    only = {_height(n_groups, fanout)}
+    upper, top = _grow(subroots, n_groups, n_groups, only, fanout)
+    top = top.selectExpr("tree", "height", f"{_NO_PATH} as path", "node as ends")
+    proven = _trace(subroots, n_groups, upper, top, only, fanout)
+    tops = cut_lineage(proven.selectExpr("row.tree", "row.height", "path", "struct(node as subroot, ends as root) as ends").coalesce(n_groups // TASK_NODES + 1))
+    found = _trace(leaves, total, levels, tops, heights, fanout)
     return found.select(*[F.col("row")[c].alias(c) for c in keep], F.col("node").alias("leaf"), "ends.subroot", "ends.root", "path")

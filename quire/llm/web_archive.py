@@ -123,49 +123,47 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Each archive is read as a stream in one task, a record at a time, whatever
     its size.  Columns: ``archive`` (its file), ``record_id``, ``record_type``,
-    ``headers`` (names in lower case), ``concurrent_to``, ``block`` and
+    ``headers`` (names in lower case), ``concurrent_to``, ``payload`` (of HTTP
+    messages in responses and revisits the body, else the whole block) and
     ``complete``: false for a last record that is cut short.
     """
     text = spark.read.option("lineSep", _MARK).text(path)
     name = F.col("_metadata.file_path")
     whole = F.when(name.endswith(".gz"), name).otherwise(F.raise_error(F.concat(F.lit("not a gzip-compressed archive: "), name)))
     found = text.select(whole.alias("archive"), F.col("value").cast("binary").alias("piece")).mapInArrow(_records, _RECORD)
-    return found.select("archive", F.col("headers")["warc-record-id"].alias("record_id"), F.col("headers")["warc-type"].alias("record_type"), "headers", "concurrent_to", "block", "complete")
+    kind = F.col("headers")["warc-type"]
+    head = F.octet_length(F.substring_index(F.col("block").cast("string"), _CRLF * 2, 1))
+    payload = F.when(kind.isin("response", "revisit"), F.call_function("substring", F.col("block"), head + 5)).otherwise(F.col("block"))
+    return found.select("archive", F.col("headers")["warc-record-id"].alias("record_id"), kind.alias("record_type"), "headers", "concurrent_to", payload.alias("payload"), "complete")
 
 
 def captures(records: DataFrame) -> DataFrame:
     """One row for each response or revisit, with the records that belong to it.
 
     Requests and metadata are joined to it through concurrent-to identifiers,
-    whichever of the two names the other.  Columns: ``archive``, ``record_id``,
-    ``record_type``, ``url``, ``date``, ``refers_to`` (a revisit's response),
-    ``payload`` (the body of the HTTP message; empty for a revisit), and
-    ``requests`` and ``metadata``: arrays of (record_id, headers, block), null
-    where there are none.  Requests and metadata of no capture are left out.
+    whichever of the two names the other.  The result has the columns of
+    ``records``, and ``requests`` and ``metadata``: arrays of (record_id,
+    headers, payload), null where there are none.  Requests and metadata of no
+    capture are left out.  ``records`` are read several times: store them
+    first, without payloads that are not needed.
     """
     main = records.where(F.col("record_type").isin("response", "revisit"))
-    part = F.struct("record_id", "record_type", "headers", "block").alias("part")
+    part = F.struct("record_id", "record_type", "headers", "payload").alias("part")
     parts = records.where(F.col("record_type").isin("request", "metadata"))
     naming = parts.select(F.explode("concurrent_to").alias("capture"), part)
     named = main.select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("capture"))
     named = parts.join(named, "record_id").where(~F.array_contains("concurrent_to", F.col("capture"))).select("capture", part)
 
     def of(kind: str) -> Column:
-        found = F.collect_list(F.when(F.col("part.record_type") == kind, F.struct("part.record_id", "part.headers", "part.block")))
+        found = F.collect_list(F.when(F.col("part.record_type") == kind, F.struct("part.record_id", "part.headers", "part.payload")))
         order = lambda a, b: F.when(a["record_id"] < b["record_id"], -1).when(a["record_id"] > b["record_id"], 1).otherwise(0)
         return F.when(F.size(found) > 0, F.array_sort(found, order))
 
     together = naming.unionByName(named).groupBy("capture").agg(of("request").alias("requests"), of("metadata").alias("metadata"))
-    http_head = F.substring_index(F.col("block").cast("string"), _CRLF * 2, 1)
-    body = F.call_function("substring", F.col("block"), F.octet_length(http_head) + 5)
-    return main.join(together, F.col("record_id") == F.col("capture"), "left").select(
-        "archive", "record_id", "record_type",
-        F.col("headers")["warc-target-uri"].alias("url"), F.col("headers")["warc-date"].alias("date"), F.col("headers")["warc-refers-to"].alias("refers_to"),
-        body.alias("payload"), "requests", "metadata",
-    )
+    return main.join(together, F.col("record_id") == F.col("capture"), "left").drop("capture")
 
 
 def metadata_field(name: str) -> Column:
     """Value of a field in the metadata records of a capture; null if there is none."""
-    found = F.transform("metadata", lambda m: F.regexp_extract(m["block"].cast("string"), f"(?im)^{name}:[ \\t]*([^\\r\\n]*)", 1))
+    found = F.transform("metadata", lambda m: F.regexp_extract(m["payload"].cast("string"), f"(?im)^{name}:[ \\t]*([^\\r\\n]*)", 1))
     return F.get(F.filter(found, lambda value: value != ""), F.lit(0))

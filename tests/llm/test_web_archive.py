@@ -19,9 +19,9 @@ def test_pages_come_back_with_their_payloads(spark, tmp_path):
     found = captures(records).withColumn("page", metadata_field("page-id").cast("long")).collect()
     first = {r["record_id"] for r in found if r["page"] == 3}
     expected = [(i, u and u.replace("\r\n", "%0D%0A"), b"" if (again := h == LONG and i != 3) else h or b"", "revisit" if again else "response") for i, u, h in PAGES]
-    assert sorted(map(repr, expected)) == sorted(repr((r["page"], r["url"], bytes(r["payload"]), r["record_type"])) for r in found)
-    assert all((r["refers_to"] in first) == (r["record_type"] == "revisit") for r in found)
-    assert all(r["requests"][0]["block"].startswith(b"GET ") for r in found)
+    assert sorted(map(repr, expected)) == sorted(repr((r["page"], r["headers"].get("warc-target-uri"), bytes(r["payload"]), r["record_type"])) for r in found)
+    assert all((r["headers"].get("warc-refers-to") in first) == (r["record_type"] == "revisit") for r in found)
+    assert all(r["requests"][0]["payload"].startswith(b"GET ") for r in found)
 
 
 def test_records_are_joined_whichever_names_the_other(spark, tmp_path):
