@@ -1,5 +1,5 @@
 """Sparse retrieval: inverted passage index, BM25, SMART TF-IDF, TF-IDF
-cosine, more-like-this and full-text match.
+cosine and full-text match.
 
 All scoring is relational: postings joined to query terms on ``term`` and
 summed per (query, document).  Joins are left to the planner; with adaptive
@@ -280,25 +280,6 @@ def tfidf_cosine_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def more_like_this(docs: DataFrame, key: str, text_col: str, n_terms: int = 25, k: int = 10) -> DataFrame:
-    """For each document the ``k`` most similar others by the weight of its
-    top ``n_terms`` TF-IDF terms (smooth idf, raw tf)."""
-    tf = term_counts(docs, key, tx.word_tokens(text_col))
-    w, _ = smooth_idf_weights(tf, docs)
-    seeds = top_k(w, ["key"], [F.col("weight").desc(), F.col("term")], n_terms, "_r").select(
-        F.col("key").alias("seed"), "term", F.col("weight").alias("ws")
-    )
-    scores = (
-        seeds.join(w, "term")
-        .where(F.col("key") != F.col("seed"))
-        .groupBy("seed", "key")
-        .agg(stable_sum(F.col("ws") * F.col("weight")).alias("score"))
-        .where(F.col("score") > 0)
-    )
-    ranked = top_k(scores, ["seed"], [F.col("score").desc(), F.col("key")], k)
-    return ranked.select("seed", "rank", "key", "score")
-
-
 def match_sorted(docs: DataFrame, queries: DataFrame, size: int = 10, offset: int = 0,
                  doc_key: str = "key", doc_text: str = "text", sort_col: str = "published_at",
                  query_key: str = "query_id", query_text: str = "query_text") -> DataFrame:

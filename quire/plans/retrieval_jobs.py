@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions import text as tx
-from quire.operators import chunking, retrieval, sparse
+from quire.operators import chunking, retrieval, similar, sparse
 from quire.operators.ordering import global_row_number
 from quire.plans.text_jobs import articles
 from quire.session import new_output_dir, write_and_read
@@ -171,7 +171,21 @@ def match_sorted_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each article, the 10 most similar others by the TF-IDF weight of its top terms."""
-    return sparse.more_like_this(articles(spark, data_dir), "article_uuid", "text")
+    return similar.more_like_this(articles(spark, data_dir), "article_uuid", tx.word_tokens("text"))
+
+
+def republished_articles(spark: SparkSession, data_dir: str, least: float = 0.8) -> DataFrame:
+    """All pairs of articles with nearly the same body: the one published
+    first, its copy and their similarity.  The table is written and returned
+    read back; articles without a publication time count as the latest."""
+    news = news_articles(spark, data_dir)
+    pairs = similar.similar_pairs(news, "key", tx.preprocess_tokens("text"), least)
+    times = news.select("key", F.struct(F.col("published_at").isNull().alias("undated"), "published_at", "key").alias("order"))
+    for side in ("key1", "key2"):
+        pairs = pairs.join(times.select(F.col("key").alias(side), F.col("order").alias(f"order_{side}")), side)
+    original, copy = F.least("order_key1", "order_key2")["key"], F.greatest("order_key1", "order_key2")["key"]
+    found = pairs.select(original.alias("original"), copy.alias("copy"), F.col("cosine").alias("similarity"))
+    return write_and_read(found, new_output_dir(spark, "republished_articles"))
 
 
 def smart_tfidf_search(spark: SparkSession, data_dir: str, code: str = "Lpb") -> DataFrame:

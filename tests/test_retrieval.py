@@ -4,7 +4,8 @@ import math
 
 import pytest
 
-from quire.operators import retrieval, sparse
+from quire.functions import text as tx
+from quire.operators import retrieval, similar
 from quire.operators import timeseries as ts
 
 
@@ -43,7 +44,7 @@ def test_more_like_this_matches_all_pairs(spark):
     weight = {k: {w: x.count(w) * (math.log((1 + n) / (1 + df[w])) + 1) for w in x} for k, x in words.items()}
     expected = {(s, d): sum(v * weight[d].get(w, 0) for w, v in weight[s].items()) for s in texts for d in texts if s != d}
     docs = spark.createDataFrame(list(texts.items()), "key string, text string")
-    got = {(r["seed"], r["key"]): r["score"] for r in sparse.more_like_this(docs, "key", "text").collect()}
+    got = {(r["seed"], r["key"]): r["score"] for r in similar.more_like_this(docs, "key", tx.word_tokens("text")).collect()}
     assert got == pytest.approx({k: v for k, v in expected.items() if v})
 
 
