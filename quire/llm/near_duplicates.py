@@ -11,6 +11,8 @@ never opened.
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +31,8 @@ MIN_PERCENT = 80
 SIGNATURE, SHARED = 48, 14
 #: Shingles in one group of classes, on average at most.
 GROUP_TOKENS = 50_000
+#: Classes compared at once on either side.
+TILE = 1024
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS):
@@ -122,10 +126,13 @@ def _links(percent: int):
             i = np.flatnonzero(100 * a.overlap_bound(shared) >= percent * a.size)
             j = np.flatnonzero(100 * b.overlap_bound(shared) >= percent * b.size) if len(i) else i
             found = []
-            for part in np.array_split(i, len(i) // 512 + 1) if len(j) else ():
-                both = _overlaps(a, b, part, j, shared)
-                x, y = np.nonzero(100 * both >= percent * (a.size[part][:, None] + b.size[j] - both))
-                x, y = a.keys[part[x]], b.keys[j[y]]
+            tiles = [[x[k : k + TILE] for k in range(0, len(x), TILE)] for x in (i, j)]
+            for p, q in product(*tiles):
+                if a is b and p[0] > q[0]:
+                    continue
+                both = _overlaps(a, b, p, q, shared)
+                x, y = np.nonzero(100 * both >= percent * (a.size[p][:, None] + b.size[q] - both))
+                x, y = a.keys[p[x]], b.keys[q[y]]
                 found += _forest(x[x != y], y[x != y])
             out.append([{"src": s, "dst": d} for s, d in found])
         return pa.array(out, pa.list_(pa.struct({"src": pa.int64(), "dst": pa.int64()})))

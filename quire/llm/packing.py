@@ -47,14 +47,14 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Of the words known, by hash: number; by number: range of ids in the pool."""
-        self.known: dict[int, int] = {}
+        """Of the words known, by ascending hash: number; by number: range of ids in the pool."""
+        self.hashes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.pool, self.start, self.size = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         pool, sizes = [self.pool], [self.size]
         for i in range(0, len(words), 1000):
             part = words[i : i + 1000]
@@ -67,13 +67,15 @@ class WordEncoder:
                 ends = np.flatnonzero(ids == self.mark_id)
                 pool.append(np.delete(ids, ends))
                 sizes.append(np.diff(np.concatenate([[-1], ends, [len(ids)]])) - 1)
-        self.known.update(zip(hashes, range(len(self.size), len(self.size) + len(words)), strict=True))
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.number = np.insert(self.number, place, np.arange(len(self.size), len(self.size) + len(words)))
         self.pool, self.size = np.concatenate(pool), np.concatenate(sizes)
         self.start = np.cumsum(self.size) - self.size
 
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all documents, number of ids of each) for text bytes and document offsets."""
-        if len(self.known) > CACHE_WORDS:
+        if len(self.hashes) > CACHE_WORDS:
             self._forget()
         words = split_words(data, at, ~WHITE, lower=self.lower and b"<|" not in data.tobytes())
         start, end, data = words.start, words.end, words.data
@@ -85,11 +87,14 @@ class WordEncoder:
         end[last] = dots
         start, end = np.insert(start, last + 1, dots), np.insert(end, last + 1, dots + 1)
         h, one, each = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-        number = np.array([self.known.get(x, -1) for x in h.tolist()], np.int64)
+        number, place = np.full(len(h), -1), np.searchsorted(self.hashes, h)
+        known = np.flatnonzero(place < len(self.hashes))
+        known = known[self.hashes[place[known]] == h[known]]
+        number[known] = self.number[place[known]]
         new = np.flatnonzero(number < 0)
         if len(new):
             raw, first = data.tobytes(), len(self.size)
-            self._learn(h[new].tolist(), [raw[a:b].decode() for a, b in zip(start[one[new]].tolist(), end[one[new]].tolist())])
+            self._learn(h[new], [raw[a:b].decode() for a, b in zip(start[one[new]].tolist(), end[one[new]].tolist())])
             number[new] = np.arange(first, first + len(new))
         number = number[each]
         size = self.size[number]

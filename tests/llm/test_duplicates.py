@@ -3,13 +3,15 @@ All texts and vectors here are made up for the tests."""
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import keep_one_of_near_duplicates
 from quire.llm.lines import build_index, drop_repeated_lines, probe
-from quire.llm.near_duplicates import near_duplicate_components
+from quire.llm.near_duplicates import _links, near_duplicate_components
 from quire.llm.passages import remove_repeated_passages
 from quire.llm.vector_links import vector_links
 
@@ -88,6 +90,19 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert {r["doc"]: (r["n_shingles"], r["component"]) for r in out} == {i: (len(sets[i]), c) for i, c in _components(sets, links).items()}
 
 
+def test_a_group_of_many_short_texts_takes_little_memory():
+    rng = np.random.default_rng(7)
+    sets = [np.unique(rng.integers(0, 40_000, 5)).astype(np.uint64) for _ in range(10_000)]
+    sets[9_000], sets[3_000] = sets[17], sets[2_999]
+    keys, tokens = pa.array([list(range(len(sets)))]), pa.array([[x.tobytes() for x in sets]])
+    tracemalloc.start()
+    links = _links(80)(keys, tokens, keys, tokens).to_pylist()[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {frozenset(x.values()) for x in links} == {frozenset((17, 9_000)), frozenset((2_999, 3_000))}
+    assert peak < 150e6
+
+
 def test_one_row_of_near_duplicates_stays_with_or_without_ids(spark):
     a, b, c, d = (" ".join(f"{x}{k}" for k in range(40)) for x in "abcd")
     texts = [(None, a), (7, a + " more"), (5, a), (5, a), (None, b), (None, b), (3, c), (3, d), (None, "one")]
