@@ -225,17 +225,25 @@ def smart_search(docs: DataFrame, queries: DataFrame, codes: list[str], k: int =
     dtf = cut_lineage(term_counts(docs, doc_key, tx.preprocess_tokens(doc_text)))
     n_docs = docs.select(doc_key).distinct().agg(F.count("*").cast("double").alias("n"))
     df = dtf.groupBy("term").agg(F.count("*").alias("df"))
-    dw = smart_weights(dtf, df, n_docs, codes)
+    return smart_hits(queries, df, n_docs, smart_weights(dtf, df, n_docs, codes), codes, k, query_key, query_text)
+
+
+def smart_hits(queries: DataFrame, df: DataFrame, n_docs: DataFrame, weights: DataFrame, codes: list[str], k: int = 10,
+               query_key: str = "query_id", query_text: str = "query_text", digits: int | None = None) -> DataFrame:
+    """The search of :func:`smart_search` over document weights (param, key,
+    term, weight), their document frequencies and number; similarities are
+    rounded to ``digits`` decimals before ranking if given."""
     qtf = term_counts(queries, query_key, tx.preprocess_tokens(query_text)).join(
         df.select("term"), "term", "left_semi"
     )
     qw = smart_weights(qtf, df, n_docs, codes).withColumnRenamed("key", "qid").withColumnRenamed(
         "weight", "qw"
     )
+    similarity = stable_sum(F.col("qw") * F.col("weight"))
     sims = (
-        qw.join(dw, ["param", "term"])
+        qw.join(weights, ["param", "term"])
         .groupBy("param", "qid", "key")
-        .agg(stable_sum(F.col("qw") * F.col("weight")).alias("similarity"))
+        .agg((similarity if digits is None else F.round(similarity, digits)).alias("similarity"))
         .where(F.col("similarity") > 0)
     )
     ranked = top_k(sims, ["param", "qid"], [F.col("similarity").desc(), F.col("key")], k)

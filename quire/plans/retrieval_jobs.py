@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions import text as tx
-from quire.operators import chunking, retrieval, similar, sparse
+from quire.operators import chunking, retrieval, similar, smart_index, sparse
 from quire.operators.ordering import global_row_number
 from quire.plans.text_jobs import articles
 from quire.session import new_output_dir, write_and_read
@@ -195,8 +195,23 @@ def smart_tfidf_search(spark: SparkSession, data_dir: str, code: str = "Lpb") ->
     return res.drop("param")
 
 
+SMART_CODES = [x + y + "c" for x in sparse.SMART_TF_CODES for y in sparse.SMART_DF_CODES]
+
+
 def smart_tfidf_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SMART TF-IDF search for every weighting code of a grid, stacked with the code."""
-    codes = [x + y + "c" for x in sparse.SMART_TF_CODES for y in sparse.SMART_DF_CODES]
     docs = articles(spark, data_dir).select(F.col("article_uuid").alias("key"), "text")
-    return sparse.smart_search(docs, read_table(spark, data_dir, "search_queries"), codes)
+    return sparse.smart_search(docs, read_table(spark, data_dir, "search_queries"), SMART_CODES)
+
+
+def article_search_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every search query answered from a stored article index, under the SMART
+    weighting that ranks the judged articles best.  The index is written with
+    the score of every weighting beside it (``code_scores``)."""
+    path, queries = new_output_dir(spark, "article_index"), read_table(spark, data_dir, "search_queries")
+    smart_index.create(path, articles(spark, data_dir), "article_uuid")
+    scores = smart_index.code_scores(spark, path, queries, read_table(spark, data_dir, "relevance"), SMART_CODES)
+    best = write_and_read(scores, f"{path}/code_scores").orderBy(F.col("score").desc(), "param").first()
+    code = best["param"] if best else min(SMART_CODES)
+    smart_index.weigh(spark, path, code)
+    return smart_index.search(spark, path, queries, code).select("query_id", "rank", "key", "similarity", "param")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import text as tx
-from quire.operators import chunking, text_ops
+from quire.operators import chunking, sentences, text_ops
+from quire.session import new_output_dir, write_and_read
 from quire.sources.tables import distinct_articles, first_by, read_table
 
 
@@ -60,6 +61,15 @@ def sentence_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_ops.split_sentences(articles(spark, data_dir), "article_uuid", "text")
 
 
+def sentences_by_habit(docs: DataFrame) -> DataFrame:
+    """Sentences of ``docs`` (article_uuid, text), not broken after abbreviations.
+    What the texts taught about words is written to one table, the sentences to
+    another, returned read back."""
+    path = new_output_dir(docs.sparkSession, "sentences")
+    habits = write_and_read(sentences.word_habits(docs, "text"), f"{path}/word_habits")
+    return write_and_read(sentences.split_sentences(docs, habits, "article_uuid", "text"), f"{path}/sentences")
+
+
 def char_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 000-character chunks of bodies longer than 150 000 characters."""
     return chunking.char_chunks(articles(spark, data_dir), "article_uuid", "text")
