@@ -51,9 +51,15 @@ def fold(leaf: str, path: str) -> Column:
     return F.expr(f"aggregate({path}, {leaf}, (node, level) -> {_joined('level.before, node, level.after')})")
 
 
+def _together(nodes: DataFrame, rows: int) -> DataFrame:
+    """``nodes`` in as few partitions as about so many rows need.  What fits
+    into one is joined there by merging, without a shuffle or a broadcast."""
+    return nodes.coalesce(1).hint("merge") if rows <= TASK_NODES else nodes
+
+
 def _kept(nodes: DataFrame, rows: int) -> DataFrame:
-    """Checkpoint of a level of about so many rows."""
-    return cut_lineage(nodes.coalesce(rows // TASK_NODES + 1))
+    """``nodes``, about so many, written and read back."""
+    return stored(nodes.coalesce(rows // TASK_NODES + 1), "manifest-nodes")
 
 
 def _height(size: int, fanout: int) -> int:
@@ -64,37 +70,39 @@ def _height(size: int, fanout: int) -> int:
     return height
 
 
-def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
+def _with_siblings(nodes: DataFrame, rows: int, fanout: int) -> DataFrame:
     """Adds the digests that stand ``before`` and ``after`` each node in its run."""
-    found = nodes
+    found = _together(nodes, rows)
     for shift in range(1, fanout):
         # The number of the node whose sibling, ``shift`` slots further on, this one is.
         sibling = "at ^ 1" if fanout == 2 else f"at - at % {fanout} + pmod(at % {fanout} - {shift}, {fanout})"
-        found = found.join(nodes.selectExpr("tree", f"{sibling} as at", f"node as _{shift}"), ["tree", "at"], "left")
+        found = found.join(_together(nodes.selectExpr("tree", f"{sibling} as at", f"node as _{shift}"), rows), ["tree", "at"], "left")
     shifted = ", ".join(["node", *[f"_{k}" for k in range(1, fanout)]])
     at_slot = [f"coalesce(array({shifted})[int(pmod({k} - at, {fanout}))], x'')" for k in range(fanout)]
     before, after = (", ".join(f"if({k} {side} at % {fanout}, {x}, x'')" for k, x in enumerate(at_slot)) for side in "<>")
     return found.selectExpr(*nodes.columns, f"concat({before}) as before", f"concat({after}) as after")
 
 
-def _grow(nodes: DataFrame, total: int, largest: int, heights: set[int], fanout: int) -> tuple[list[DataFrame], DataFrame]:
+def _grow(nodes: DataFrame, total: int, trees: int, largest: int, heights: set[int], fanout: int) -> tuple[list[DataFrame], DataFrame]:
     """Levels of all trees from the leaves up, and each tree's last node with its height.
 
     The ``total`` nodes are numbered ``at`` from 0 in each ``tree`` of ``size``
-    nodes, at most ``largest``; ``heights`` are those that the trees have.
+    nodes, at most ``largest``; ``heights`` are those that the ``trees`` have.
     """
     levels, tops = [], []
     while True:
         if len(levels) in heights:
             tops.append(nodes.where("size = 1").selectExpr("tree", "node", f"{len(levels)} as height"))
         if largest <= 1:
-            return levels, cut_lineage(reduce(DataFrame.unionAll, tops).coalesce(total // TASK_NODES + 1))
-        levels.append(_kept(_with_siblings(nodes.where("size > 1"), fanout), total // fanout ** len(levels)))
+            return levels, _kept(reduce(DataFrame.unionAll, tops), trees)
+        # Each tree's last run may be short, hence up to one node more for each.
+        rows = total // fanout ** len(levels) + trees
+        levels.append(_kept(_with_siblings(nodes.where("size > 1"), rows, fanout), rows))
         nodes = levels[-1].where(f"at % {fanout} = 0").selectExpr("tree", f"at div {fanout} as at", f"(size + {fanout - 1}) div {fanout} as size", f"{_joined('before, node, after')} as node")
         largest = -(-largest // fanout)
 
 
-def _trace(leaves: DataFrame, total: int, levels: list[DataFrame], tops: DataFrame, heights: set[int], fanout: int) -> DataFrame:
+def _trace(leaves: DataFrame, total: int, trees: int, levels: list[DataFrame], tops: DataFrame, heights: set[int], fanout: int) -> DataFrame:
     """Leaves with ``path``, their siblings from the lowest level up, and ``ends``.
 
     ``tops`` has both for each tree's last node; they are handed down level by level.
@@ -105,10 +113,12 @@ def _trace(leaves: DataFrame, total: int, levels: list[DataFrame], tops: DataFra
 
     above = with_tops(None, len(levels), 0 if levels else -1)
     for height in range(len(levels) - 1, 0, -1):
-        found = levels[height].selectExpr("tree", "at", f"at div {fanout} as up", "before", "after").join(above, ["tree", "up"])
+        rows = total // fanout**height + trees
+        below = levels[height].selectExpr("tree", "at", f"at div {fanout} as up", "before", "after")
+        found = _together(below, rows).join(_together(above, rows), ["tree", "up"])
         above = with_tops(found.selectExpr("tree", "at as up", "concat(array(struct(before, after)), path) as path", "ends"), height)
         if height % CHAINED_LEVELS == 0:
-            above = _kept(above, total // fanout**height)
+            above = _kept(above, rows)
     # A leaf that is a tree of its own is found below number -1, which no run has.
     every = leaves.where("size = 1").selectExpr("row", "tree", "node", "-1L as up", f"{_NO_PATH} as own")
     if levels:
@@ -141,14 +151,14 @@ def merkle_manifest(rows: DataFrame, leaf: Column, group: str, order: str, keep:
     # A tree of n leaves is as high as the number of powers below n.
     powers = ", ".join(f"{fanout**h}L" for h in range(_height(largest, fanout) + 1))
     heights = {h for h, in groups.selectExpr(f"size(filter(array({powers}), p -> p < size))").distinct().collect()}
-    levels, tops = _grow(leaves, total, largest, heights, fanout)
+    levels, tops = _grow(leaves, total, n_groups, largest, heights, fanout)
 
     ranked = global_row_number(tops, [F.col("tree")], "n")
     subroots = ranked.selectExpr("struct(tree, height) as row", "0L as tree", "n - 1 as at", f"{n_groups}L as size", "node")
     only = {_height(n_groups, fanout)}
-    upper, top = _grow(subroots, n_groups, n_groups, only, fanout)
+    upper, top = _grow(subroots, n_groups, 1, n_groups, only, fanout)
     top = top.selectExpr("tree", "height", f"{_NO_PATH} as path", "node as ends")
-    proven = _trace(subroots, n_groups, upper, top, only, fanout)
-    tops = cut_lineage(proven.selectExpr("row.tree", "row.height", "path", "struct(node as subroot, ends as root) as ends").coalesce(n_groups // TASK_NODES + 1))
-    found = _trace(leaves, total, levels, tops, heights, fanout)
+    proven = _trace(subroots, n_groups, 1, upper, top, only, fanout)
+    tops = _kept(proven.selectExpr("row.tree", "row.height", "path", "struct(node as subroot, ends as root) as ends"), n_groups)
+    found = _trace(leaves, total, n_groups, levels, tops, heights, fanout)
     return found.select(*[F.col("row")[c].alias(c) for c in keep], F.col("node").alias("leaf"), "ends.subroot", "ends.root", "path")
