@@ -1,6 +1,7 @@
 """Text normalisation, tokenising, chunking and HTML conversion on small
 texts built here (accents, tabs, double spaces, empty and null texts)."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,12 @@ def test_html_to_text(spark):
     assert got[1] is None
     assert "Hello & welcome" in got[0] and "Second" in got[0]
     assert "var x" not in got[0] and "note" not in got[0] and "<" not in got[0]
+
+
+def test_recursive_chunks_leave_in_small_batches():
+    texts = [f"made up text {i} " * 50 for i in range(1000)] + [None, ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1002)), pa.array(texts)], ["key", "text"])
+    out = list(chunking._chunk_batches([batch], 512, 100))
+    assert max(len(set(b.column(0).to_pylist())) for b in out) <= chunking.TEXTS_AT_ONCE
+    rows = [tuple(r.values()) for b in out for r in b.to_pylist()]
+    assert rows == [(i, n, c) for i, t in enumerate(texts) if t for n, c in enumerate(chunking._recursive_split(t, 512, 100, chunking.SEPARATORS))]
