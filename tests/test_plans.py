@@ -4,6 +4,8 @@ shuffle."""
 
 from quire.plans import ingest_jobs, retrieval_jobs
 
+from quire.operators import sparse
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -22,3 +24,9 @@ def test_distinct_values_reads_one_column(spark, sf_dir):
 def test_bm25_top_k_limits_groups_before_the_shuffle(spark, sf_dir):
     plan = _plan(retrieval_jobs.bm25_passage_search(spark, sf_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_postings_are_counted_where_their_text_is(spark):
+    passages = spark.createDataFrame([("a", "red kite"), ("b", "grey fox")], "key string, text string")
+    plan = sparse.passage_index(passages)["postings"]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
