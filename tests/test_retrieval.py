@@ -56,3 +56,10 @@ def test_revisions_merge_the_same_in_any_split(spark):
     again = ts.merge_revisions(ts.merge_revisions(None, obs.where("value > 4")), obs)
     for table in (once, again):
         assert {(str(r["period_date"]), r["value"], r["revisions"]) for r in table.collect()} == {("2020-01-01", 4.0, 2), ("2020-03-01", 7.0, 0)}
+
+
+def test_judgements_are_not_broadcast(spark):
+    ranked = spark.createDataFrame([(1, "a", 1)], "query_id long, article_uuid string, rank int")
+    judged = spark.createDataFrame([(1, "a", 2)], "query_id long, article_uuid string, grade int")
+    plan = retrieval.ranking_metrics(ranked, judged)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
