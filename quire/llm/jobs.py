@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.benchmark import copied_passages
-from quire.llm.domain_score import score_domain
+from quire.llm.domain_score import domain_scores
 from quire.llm.language import fit_language_model, identify_language
 from quire.llm.lines import drop_repeated_lines
 from quire.llm.near_duplicates import near_duplicate_components
@@ -103,8 +103,8 @@ def target_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better a language model of well-rated documents predicts each
     document than one of all documents, in nats a word (low: well-rated)."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    return score_domain(docs.join(good.withColumn("target", F.lit(True)), "doc_id", "left"), "target").select("doc_id", "domain.n_words", F.col("domain.difference").alias("loss_difference"))
+    good = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+    return domain_scores(docs, good, "doc_id").withColumnRenamed("difference", "loss_difference")
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

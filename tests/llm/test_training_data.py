@@ -3,6 +3,7 @@ All texts here are made up for the tests; so are the insults in them."""
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -11,6 +12,7 @@ from quire.llm import jobs
 from quire.llm.benchmark import copied_passages, remove_copied_passages
 from quire.llm.domain_score import score_domain
 from quire.llm.packing import pack, pack_histogram, token_pieces
+from quire.session import checkpoint_dir
 from quire.sources.tables import read_table
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -119,3 +121,15 @@ def test_all_well_rated_documents_are_the_target(spark, tmp_path):
     docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
     # The target is the whole corpus, so both models are the same.
     assert jobs.target_domain_scores(spark, str(tmp_path)).where("abs(loss_difference) < 1e-12").count() == 60_000
+
+
+def test_domain_scores_store_little_for_pairs_that_occur_once(spark):
+    # Made-up texts in which nearly all pairs of words occur once.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"word{n}" for n in rng.integers(0, 30_000, 2_000)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, i % 5 == 0) for i, t in enumerate(texts)], "doc_id long, text string, target boolean")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("*/*.parquet"))
+    assert score_domain(docs, "target").where("domain.n_words = 2000").count() == 400
+    written = sum(f.stat().st_size for f in set(folder.glob("*/*.parquet")) - before)
+    assert 0 < written < 1.2 * sum(map(len, texts))
