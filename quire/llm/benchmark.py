@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -190,19 +191,19 @@ def copied_passages(
 
 
 def _cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
-    out = texts.to_pylist()
-    for i, hit in enumerate(hits):
-        if hit.is_valid and len(hit):
-            data = np.frombuffer(out[i].encode(), np.uint8)
-            words = split_words(data, np.array([0, len(data)]), ALNUM, lower=True)
-            hit = hit.values.to_numpy()
-            breaks = np.flatnonzero(np.diff(hit) > 1)
-            start, end = words.start[hit[np.append(0, breaks + 1)]], words.end[hit[np.append(breaks, len(hit) - 1)]]
-            keep = np.ones(len(data), bool)
-            for a, b in zip(start, end):
-                keep[a:b] = False
-            out[i] = data[keep].tobytes().decode()
-    return pa.array(out, pa.string())
+    # Few texts hold copied words; the others never become Python objects.
+    touched, out = pc.fill_null(pc.greater(pc.list_value_length(hits), 0), False), []
+    for text, hit in zip(texts.filter(touched), hits.filter(touched)):
+        data = np.frombuffer(text.as_buffer(), np.uint8)
+        words = split_words(data, np.array([0, len(data)]), ALNUM, lower=True)
+        hit = hit.values.to_numpy()
+        breaks = np.flatnonzero(np.diff(hit) > 1)
+        start, end = words.start[hit[np.append(0, breaks + 1)]], words.end[hit[np.append(breaks, len(hit) - 1)]]
+        keep = np.ones(len(data), bool)
+        for a, b in zip(start, end):
+            keep[a:b] = False
+        out.append(data[keep].tobytes().decode())
+    return pc.replace_with_mask(texts, touched, pa.array(out, texts.type)) if out else texts
 
 
 def remove_copied_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", max_share: float = MAX_SHARE, **options) -> DataFrame:

@@ -3,13 +3,15 @@ All texts here are made up for the tests; so are the insults in them."""
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from quire.llm import jobs
-from quire.llm.benchmark import copied_passages, remove_copied_passages
+from quire.llm.benchmark import _cut, copied_passages, remove_copied_passages
 from quire.llm.domain_score import score_domain
 from quire.llm.packing import pack, pack_histogram, token_pieces
 from quire.session import checkpoint_dir
@@ -70,6 +72,17 @@ def test_histogram_places_each_piece_once():
         assert sum(n for _, n in pieces) <= 64
 
 
+def test_cutting_passages_unpacks_only_the_texts_that_hold_some():
+    texts = pa.array([None, "keep this, CUT that é."] + ["an untouched text " * 100] * 5_000)
+    hits = pa.array([None, [2, 3]] + [[]] * 5_000, pa.list_(pa.int32()))
+    tracemalloc.start()
+    got = _cut(texts, hits)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got[:3].to_pylist() == [None, "keep this,  é.", texts[2].as_py()] and len(got) == len(texts)
+    assert peak < 1_000_000
+
+
 def test_packed_ids_are_the_tokenizers(spark):
     texts = ["Hello, World! It's 42...", None, "", "® trade® mark", "a\x1cb c", "tab\tand <|endoftext|> here <|ENDOFTEXT|>", "Straße ÉCOLE é", "long words " * 40]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
