@@ -64,6 +64,14 @@ def test_bm25_scores_match_definition(spark):
         assert all(x["score"] >= y["score"] for x, y in zip(ranked, ranked[1:]))
 
 
+def test_postings_alone_hold_what_a_search_scores(spark):
+    index = sparse.passage_index(spark.createDataFrame(DOCS, "key string, text string"))
+    queries = spark.createDataFrame(QUERIES, "query_id long, query_text string")
+    # Without the table of lengths, which would have to be joined to every posting.
+    hits = sparse.bm25_search(queries, {t: index[t] for t in ("postings", "terms", "params")}, k=10).collect()
+    assert {(r["query_id"], r["key"]) for r in hits} == _bm25_expected().keys()
+
+
 def test_index_positions_and_lengths(spark):
     docs = spark.createDataFrame(DOCS, "key string, text string")
     idx = sparse.passage_index(docs)
