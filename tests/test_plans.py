@@ -2,7 +2,7 @@
 columns a job uses, and per-query top-k runs a group limit before the
 shuffle."""
 
-from quire.plans import ingest_jobs, retrieval_jobs
+from quire.plans import ingest_jobs, retrieval_jobs, text_jobs
 
 from quire.operators import sparse
 
@@ -21,6 +21,11 @@ def test_distinct_values_reads_one_column(spark, sf_dir):
     assert "ReadSchema: struct<feed_url:string>" in plan
 
 
+def test_keys_of_distinct_articles_are_read_alone(spark, sf_dir):
+    plan = _plan(text_jobs.articles(spark, sf_dir).select("article_uuid"))
+    assert "ReadSchema: struct<article_uuid:string>" in plan
+
+
 def test_bm25_top_k_limits_groups_before_the_shuffle(spark, sf_dir):
     plan = _plan(retrieval_jobs.bm25_passage_search(spark, sf_dir))
     assert "WindowGroupLimit" in plan

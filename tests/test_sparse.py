@@ -89,3 +89,10 @@ def test_top_k_keeps_k_per_key_with_tie_break(spark):
     rows = sparse.top_k(df, ["q"], [F.col("s").desc(), F.col("id")], 2).collect()
     got = sorted((r["q"], r["rank"], r["id"]) for r in rows)
     assert got == [(1, 1, "a"), (1, 2, "b"), (2, 1, "a")]
+
+
+def test_smart_search_breaks_ties_by_key(spark):
+    docs = spark.createDataFrame([("b", "tabby kitten"), ("a10", "tabby kitten"), ("a9", "tabby kitten"), ("c", "granite"), ("d", "")], "key string, text string")
+    queries = spark.createDataFrame([(1, "kitten")], "query_id long, query_text string")
+    hits = sparse.smart_search(docs, queries, ["nnc"], k=2).collect()
+    assert sorted((r["rank"], r["key"]) for r in hits) == [(1, "a10"), (2, "a9")]
