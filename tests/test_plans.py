@@ -2,7 +2,7 @@
 columns a job uses, and per-query top-k runs a group limit before the
 shuffle."""
 
-from quire.plans import ingest_jobs, retrieval_jobs, text_jobs
+from quire.plans import ingest_jobs, rag_jobs, retrieval_jobs, text_jobs
 
 from quire.operators import sparse
 
@@ -31,6 +31,11 @@ def test_bm25_top_k_limits_groups_before_the_shuffle(spark, sf_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_answers_search_once(spark, sf_dir):
+    # The stored hits are read; the search itself is no part of the plan that reads them twice.
+    assert "FlatMapCoGroupsInArrow" not in _plan(rag_jobs.rag_map_reduce_answer(spark, sf_dir))
+
+
 def test_postings_are_counted_where_their_text_is(spark):
     passages = spark.createDataFrame([("a", "red kite"), ("b", "grey fox")], "key string, text string")
     plan = sparse.passage_index(passages)["postings"]._jdf.queryExecution().executedPlan().toString()
