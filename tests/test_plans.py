@@ -36,6 +36,10 @@ def test_answers_search_once(spark, sf_dir):
     assert "FlatMapCoGroupsInArrow" not in _plan(rag_jobs.rag_map_reduce_answer(spark, sf_dir))
 
 
+def test_compression_runs_its_retrievers_once(spark, sf_dir):
+    assert "FlatMapCoGroupsInArrow" not in _plan(rag_jobs.merged_retrieval_compression(spark, sf_dir))
+
+
 def test_postings_are_counted_where_their_text_is(spark):
     passages = spark.createDataFrame([("a", "red kite"), ("b", "grey fox")], "key string, text string")
     plan = sparse.passage_index(passages)["postings"]._jdf.queryExecution().executedPlan().toString()
